@@ -12,7 +12,7 @@ WHITE_SPACE = ("\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
                + "\u2028\u2029\u202f\u205f\u3000")
 # Comma-separated fields with double-quoted text that may hold commas: split on commas that are
 # followed by an even number of quotes.
-_CSV_SEPARATOR = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+_CSV_SEPARATOR = r',(?=(?:[^"]*"[^"]*")*[^"]*\z)'
 
 
 def _col(c) -> Column:
@@ -31,7 +31,7 @@ def clean_line(line) -> Column:
 def clean_line_one_comma(line) -> Column:
     """The shell cleaning: drop one trailing comma (white space after it is kept, so a line
     ending in CR keeps its comma), then delete every double quote."""
-    return F.replace(F.regexp_replace(_col(line), ",$", ""), F.lit('"'), F.lit(""))
+    return F.replace(F.regexp_replace(_col(line), r",\z", ""), F.lit('"'), F.lit(""))
 
 
 def split_fields(line) -> Column:

@@ -15,8 +15,10 @@ from tarmac.functions.text import utc_wall
 # Zone of an airport whose coordinates are not numbers; any clock converted in it fails the job.
 NO_ZONE = "TIMEZONE"
 
-_ONE_HOUR = F.expr("INTERVAL 1 HOUR")
-_ONE_DAY = F.expr("INTERVAL 24 HOURS")
+
+
+def _hours(n: int) -> Column:
+    return F.make_dt_interval(F.lit(0), F.lit(n), F.lit(0), F.lit(0))
 
 
 def _col(c) -> Column:
@@ -50,7 +52,7 @@ def local_midnight(date, zone) -> Column:
                              F.lit(0), z)
     wall_midnight = F.make_timestamp_ntz(F.year(d), F.month(d), F.dayofmonth(d), F.lit(0),
                                          F.lit(0), F.lit(0))
-    later = first + _ONE_HOUR
+    later = first + _hours(1)
     repeated = F.convert_timezone(F.lit("UTC"), z, utc_wall(later)) == wall_midnight
     return F.when(repeated, later).otherwise(first)
 
@@ -81,7 +83,7 @@ def add_day_if_before(ts, anchor) -> Column:
     ``anchor``."""
     t = _col(ts)
     a = _col(anchor)
-    return F.when(t.isNotNull() & a.isNotNull() & (t < a), t + _ONE_DAY).otherwise(t)
+    return F.when(t.isNotNull() & a.isNotNull() & (t < a), t + _hours(24)).otherwise(t)
 
 
 def midnight_offset_seconds(date, zone) -> Column:
