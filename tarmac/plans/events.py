@@ -36,7 +36,7 @@ def run_flight_events(spark: SparkSession, folder: str, flights_out: str, events
     """The local job: corrected flights and their events, both written as text lines. The
     corrected flights are computed once and checkpointed for both outputs."""
     tables.shared_dir(spark)
-    flights = time_correct_flights(spark, folder).checkpoint()
+    flights = time_correct_flights(spark, folder).transform(tables.durable)
     write_text_lines(flight_text_lines(flights), flights_out)
     write_text_lines(event_text_lines(expand_events(flights)), events_out)
 
@@ -46,7 +46,7 @@ def run_flight_events_table(spark: SparkSession, folder: str, flights_out: str,
     """The cloud job: corrected flights as text, and their events loaded into the typed event
     table, which is created if absent and whose contents each run replaces."""
     tables.shared_dir(spark)
-    flights = time_correct_flights(spark, folder).checkpoint()
+    flights = time_correct_flights(spark, folder).transform(tables.durable)
     write_text_lines(flight_text_lines(flights), flights_out)
     write_event_table(typed_event_rows(expand_events(flights)), table=table, path=table_path)
 

@@ -69,7 +69,7 @@ def run_monthly_ingest(spark: SparkSession, folder: str, raw_store: str,
             wanted = wanted | F.col("archive").startswith(f"{y:04d}{m:02d}")
         lines = lines.filter(wanted)
     tables.shared_dir(spark)
-    status = D.delivery_flags(lines).checkpoint()
+    status = D.delivery_flags(lines).transform(tables.durable)
     write_raw_store(D.published_lines(lines, status), raw_store)
     return status
 

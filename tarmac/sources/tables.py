@@ -86,3 +86,16 @@ def exists(spark: SparkSession, path: str) -> bool:
     fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(p))
 
+
+
+def durable(df: DataFrame) -> DataFrame:
+    """``df`` written to the shared checkpoint folder, with its lineage cut. The plan is
+    computed once: it is cached while the checkpoint is written (a reliable checkpoint otherwise
+    computes it twice) and released afterwards."""
+    spark = df.sparkSession
+    shared_dir(spark)
+    df.persist()
+    try:
+        return df.checkpoint()
+    finally:
+        df.unpersist()
