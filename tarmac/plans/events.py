@@ -51,10 +51,14 @@ def run_flight_events_table(spark: SparkSession, folder: str, flights_out: str,
     write_event_table(typed_event_rows(expand_events(flights)), table=table, path=table_path)
 
 
-def reprocess_month_events(spark: SparkSession, folder: str, year: int, month: int
-                           ) -> DataFrame:
+def reprocess_month_events(spark: SparkSession, folder: str, year: int | None = None,
+                           month: int | None = None) -> DataFrame:
     """The typed event rows of flights whose FL_DATE lies in one month, from the published lines
-    as they are now (late-reported flights count in their own month)."""
+    as they are now (late-reported flights count in their own month); by default the month after
+    the latest stored month."""
+    if year is None or month is None:
+        from tarmac.plans.ingest import default_month
+        year, month = default_month(spark, folder)
     d = parse_date("FL_DATE")
     flights = time_correct_flights(spark, folder).filter(
         (F.year(d) == year) & (F.month(d) == month))

@@ -131,10 +131,19 @@ def run_next_month_ingest(spark: SparkSession, folder: str, raw_store: str) -> D
 # Entry-point requests
 # ---------------------------------------------------------------------------------------------
 
-def ingest_request_dispatch(spark: SparkSession, folder: str, token: str) -> DataFrame:
+# Session setting holding the token the ingest entry point expects.
+TOKEN_SETTING = "tarmac.ingest.token"
+
+
+def ingest_request_dispatch(spark: SparkSession, folder: str, token: str | None = None
+                            ) -> DataFrame:
     """For each call to the ingest entry point: ``ignored`` (not a JSON object, or a token other
     than ``token``), ``explicit`` (both year and month given and non-empty, used as written) or
-    ``next`` (the month after the latest stored month, as four and two digits)."""
+    ``next`` (the month after the latest stored month, as four and two digits). The expected
+    token defaults to the session setting ``tarmac.ingest.token``."""
+    token = spark.conf.get(TOKEN_SETTING, None) if token is None else token
+    if token is None:
+        raise ValueError(f"set {TOKEN_SETTING} or pass the expected token")
     requests = tables.ingest_requests(spark, folder)
     schema = "token string, bucket string, year string, month string"
     body = F.from_json(F.col("body"), schema, {"mode": "PERMISSIVE"})
@@ -166,9 +175,21 @@ def parsed_flights(spark: SparkSession, folder: str) -> DataFrame:
     return parse_flights(monthly_ingest(spark, folder))
 
 
-def select_month(spark: SparkSession, folder: str, year: int, month: int) -> DataFrame:
+def default_month(spark: SparkSession, folder: str) -> tuple[int, int]:
+    """The month a default run works on: the month after the latest stored month."""
+    row = latest_stored_month(spark, folder).first()
+    if row is None:
+        raise ValueError("the raw store holds no month; give the year and month explicitly")
+    return row["next_year"], row["next_month"]
+
+
+def select_month(spark: SparkSession, folder: str, year: int | None = None,
+                 month: int | None = None) -> DataFrame:
     """The 27 flight fields of every parsed flight whose FL_DATE lies in the given month,
-    whichever archive carried it."""
+    whichever archive carried it; by default the month after the latest stored month, the one a
+    default ingest asks the source for."""
+    if year is None or month is None:
+        year, month = default_month(spark, folder)
     d = parse_date("FL_DATE")
     return (parsed_flights(spark, folder)
             .filter((F.year(d) == year) & (F.month(d) == month))
