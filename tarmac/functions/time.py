@@ -42,6 +42,23 @@ def clock_offset(clock) -> Column:
                               F.substring(c, 3, 64).cast("int"), F.lit(0))
 
 
+def resolve_repeated_midnight(first, zone, wall_midnight) -> Column:
+    """Given ``first``, the earliest instant whose local time in ``zone`` is ``wall_midnight``,
+    the later instant one hour on when local midnight repeats (standard time)."""
+    later = _col(first) + _hours(1)
+    repeated = F.convert_timezone(F.lit("UTC"), _col(zone), utc_wall(later)) == _col(wall_midnight)
+    return F.when(repeated, later).otherwise(_col(first))
+
+
+def local_datetime_to_utc(local, zone) -> Column:
+    """The instant of a local date-time (TIMESTAMP_NTZ) in ``zone``, with the offset in force
+    then: a time in a skipped hour moves forward by the gap, a repeated time takes the earlier
+    instant."""
+    lt = _col(local)
+    return F.make_timestamp(F.year(lt), F.month(lt), F.dayofmonth(lt), F.hour(lt), F.minute(lt),
+                            F.lit(0), _col(zone))
+
+
 def local_midnight(date, zone) -> Column:
     """The instant of local midnight of ``date`` in ``zone``. A skipped midnight takes the
     standard-time offset (the instant after the gap); a repeated midnight takes the later,

@@ -10,8 +10,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tarmac.functions.time import (NO_ZONE, add_day_if_before, clock_offset, local_midnight,
-                                   parse_date, valid_clock, wall_clock_to_utc)
+from tarmac.functions.time import (NO_ZONE, add_day_if_before, clock_offset,
+                                   local_datetime_to_utc, parse_date,
+                                   resolve_repeated_midnight, valid_clock)
 from tarmac.schema import (AIRPORT_FIELDS, CLOCKS, DEST_CLOCKS, FLIGHT_FIELDS, ORIGIN_CLOCKS,
                            ROLLED_CLOCKS)
 
@@ -42,10 +43,9 @@ def join_airports(flights: DataFrame, dim: DataFrame, on_missing: str = "fail")
 def _clock_guard(clock: str, zone: str) -> Column:
     """True when the clock can be converted; otherwise fails the job: a clock shorter than three
     characters or not all digits, a clock in a zone of unusable coordinates, or a clock on a
-    flight date that is not a date."""
+    flight date that is not a date (``_date`` must hold the parsed FL_DATE)."""
     c = F.col(clock)
-    bad = c.isNotNull() & (~valid_clock(c) | (F.col(zone) == NO_ZONE)
-                           | parse_date("FL_DATE").isNull())
+    bad = c.isNotNull() & (~valid_clock(c) | (F.col(zone) == NO_ZONE) | F.col("_date").isNull())
     return F.when(bad, F.raise_error(F.concat(F.lit(f"unusable {clock} '"), c,
                                               F.lit("' in zone "), F.col(zone),
                                               F.lit(" on "),
@@ -53,8 +53,15 @@ def _clock_guard(clock: str, zone: str) -> Column:
         .otherwise(F.lit(True))
 
 
+def with_date(flights: DataFrame) -> DataFrame:
+    """Add ``_date``, the parsed FL_DATE, once per row for every later step."""
+    return flights.withColumn("_date", parse_date("FL_DATE"))
+
+
 def require_usable_clocks(flights: DataFrame) -> DataFrame:
-    """The flights unchanged, failing the job on the first clock that cannot be converted."""
+    """The flights (with ``_date``), failing the job on the first clock that cannot be
+    converted."""
+    flights = flights if "_date" in flights.columns else with_date(flights)
     guards = [_clock_guard(c, "DEP_AIRPORT_TZ") for c in ORIGIN_CLOCKS] + \
              [_clock_guard(c, "ARR_AIRPORT_TZ") for c in DEST_CLOCKS]
     usable = guards[0]
@@ -70,20 +77,45 @@ def clock_zone(clock: str) -> str:
 
 def with_midnights(flights: DataFrame) -> DataFrame:
     """Add ``_dep_midnight`` and ``_arr_midnight``: the instant of local midnight of FL_DATE in
-    the origin and destination zones, computed once per row for the three clocks of each side
-    (null where the zone is unusable or the date invalid)."""
-    date = parse_date("FL_DATE")
+    the origin and destination zones (null where the zone is unusable or the date invalid).
+
+    Each intermediate value is its own column, computed once per row: Spark does not merge a
+    projection into the next when that would repeat a costly expression."""
+    flights = flights if "_date" in flights.columns else with_date(flights)
+    d = F.col("_date")
 
-    def midnight(zone: str) -> Column:
+    def first(zone: str) -> Column:
         z = F.col(zone)
-        return F.when(z.isNotNull() & (z != NO_ZONE) & date.isNotNull(), local_midnight(date, z))
-    return flights.withColumns({"_dep_midnight": midnight("DEP_AIRPORT_TZ"),
-                                "_arr_midnight": midnight("ARR_AIRPORT_TZ")})
+        return F.when(z.isNotNull() & (z != NO_ZONE) & d.isNotNull(),
+                      F.make_timestamp(F.year(d), F.month(d), F.dayofmonth(d), F.lit(0),
+                                       F.lit(0), F.lit(0), z))
+    staged = flights.withColumns({
+        "_dep_first": first("DEP_AIRPORT_TZ"), "_arr_first": first("ARR_AIRPORT_TZ"),
+        "_wall_midnight": F.make_timestamp_ntz(F.year(d), F.month(d), F.dayofmonth(d),
+                                               F.lit(0), F.lit(0), F.lit(0))})
+
+    def midnight(zone: str, first_col: str) -> Column:
+        return resolve_repeated_midnight(F.col(first_col), F.col(zone), F.col("_wall_midnight"))
+    return staged.withColumns({
+        "_dep_midnight": midnight("DEP_AIRPORT_TZ", "_dep_first"),
+        "_arr_midnight": midnight("ARR_AIRPORT_TZ", "_arr_first")}) \
+        .drop("_dep_first", "_arr_first", "_wall_midnight")
+
+
+def with_wall_locals(flights: DataFrame) -> DataFrame:
+    """Add ``_local_<clock>``: each clock's local date-time (FL_DATE 00:00 plus the clock)."""
+    flights = flights if "_date" in flights.columns else with_date(flights)
+    d = F.col("_date")
+    day = F.make_timestamp_ntz(F.year(d), F.month(d), F.dayofmonth(d), F.lit(0), F.lit(0),
+                               F.lit(0))
+    return flights.withColumns({f"_local_{c}": F.when(F.col(c).isNotNull(),
+                                                      day + clock_offset(F.col(c)))
+                                for c in CLOCKS})
 
 
 def utc_clocks(dst: str = MIDNIGHT) -> dict[str, Column]:
     """The six clocks as UTC instants, before the overnight repair (``with_midnights`` must have
-    run for the midnight rule).
+    run for the midnight rule, ``with_wall_locals`` for the wall rule).
 
     ``dst="midnight"`` takes the zone offset at local midnight and adds the clock to it (so on a
     daylight-saving day times after the change keep the midnight offset); ``dst="wall"`` reads
@@ -93,8 +125,7 @@ def utc_clocks(dst: str = MIDNIGHT) -> dict[str, Column]:
             base = F.col("_dep_midnight" if c in ORIGIN_CLOCKS else "_arr_midnight")
             return F.when(F.col(c).isNotNull(), base + clock_offset(F.col(c)))
         return {c: convert(c) for c in CLOCKS}
-    date = parse_date("FL_DATE")
-    return {c: wall_clock_to_utc(date, F.col(c), F.col(clock_zone(c))) for c in CLOCKS}
+    return {c: local_datetime_to_utc(F.col(f"_local_{c}"), F.col(clock_zone(c))) for c in CLOCKS}
 
 
 def rolled_clocks(clocks: dict[str, Column]) -> dict[str, Column]:
@@ -104,13 +135,15 @@ def rolled_clocks(clocks: dict[str, Column]) -> dict[str, Column]:
             for c, v in clocks.items()}
 
 
+_WORK = ["_date", "_dep_midnight", "_arr_midnight"] + [f"_local_{c}" for c in CLOCKS]
+
+
 def localize_times(flights: DataFrame, dst: str = MIDNIGHT) -> DataFrame:
     """Turn the six local clocks into UTC instants: departure-side clocks in the origin zone,
     arrival-side clocks in the destination zone, always from ``FL_DATE``."""
     checked = require_usable_clocks(flights)
-    if dst == MIDNIGHT:
-        checked = with_midnights(checked)
-    return checked.withColumns(utc_clocks(dst)).drop("_dep_midnight", "_arr_midnight")
+    staged = with_midnights(checked) if dst == MIDNIGHT else with_wall_locals(checked)
+    return staged.withColumns(utc_clocks(dst)).drop(*[c for c in _WORK if c in staged.columns])
 
 
 def roll_overnight(flights: DataFrame) -> DataFrame:

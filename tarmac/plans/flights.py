@@ -15,7 +15,7 @@ from tarmac.functions.time import NO_ZONE, parse_date
 from tarmac.operators import airports as A
 from tarmac.operators.correct import (MIDNIGHT, WALL, clock_zone, correct_flights,
                                      join_airports, require_usable_clocks, rolled_clocks,
-                                     utc_clocks, with_midnights)
+                                     utc_clocks, with_midnights, with_wall_locals)
 from tarmac.operators.deliveries import published_lines
 from tarmac.operators.parse import drop_reasons, parse_flights
 from tarmac.schema import CLOCKS, CORRECTED_FIELDS, DEST_CLOCKS, ORIGIN_CLOCKS, ROLLED_CLOCKS
@@ -99,8 +99,8 @@ def dst_conversion_differences(spark: SparkSession, folder: str) -> DataFrame:
     pairs = F.array(*[F.struct(F.lit(c).alias("clock_column"), F.col(clock_zone(c)).alias("zone"),
                                default[c].alias("default_utc"), wall[c].alias("wall_utc"))
                       for c in CLOCKS])
-    rows = (with_midnights(require_usable_clocks(joined))
-            .select("archive", "line_no", "FL_DATE", F.inline(pairs)))
+    staged = with_wall_locals(with_midnights(require_usable_clocks(joined)))
+    rows = staged.select("archive", "line_no", "FL_DATE", F.inline(pairs))
     return (rows.filter(F.col("default_utc").isNotNull() & F.col("wall_utc").isNotNull()
                         & (F.col("default_utc") != F.col("wall_utc")))
             .withColumn("diff_minutes",
