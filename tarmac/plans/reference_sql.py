@@ -268,7 +268,8 @@ SELECT ORIGIN AS origin, DEST AS dest, count(*) AS flights, count(a) AS arrived,
 FROM (SELECT *, TRY_CAST(ARR_DELAY AS DOUBLE) AS a FROM corrected) GROUP BY ALL""")
 
 AIRPORT_HOURLY_DEPARTURES_SQL = _with(CORRECTED_CTES, """
-SELECT ORIGIN_AIRPORT_SEQ_ID AS origin_seq_id, date_trunc('hour', DEP_TIME) AS hour,
+SELECT ORIGIN_AIRPORT_SEQ_ID AS origin_seq_id,
+       date_trunc('hour', timezone('UTC', DEP_TIME)) AS hour,
        count(*) AS departures, avg(TRY_CAST(DEP_DELAY AS DOUBLE)) AS avg_dep_delay,
        avg(TRY_CAST(TAXI_OUT AS DOUBLE)) AS avg_taxi_out
 FROM corrected WHERE DEP_TIME IS NOT NULL GROUP BY ALL""")
@@ -353,7 +354,7 @@ FROM (SELECT UNIQUE_CARRIER AS carrier, FL_DATE AS fl_date, count(*) AS flights
       FROM corrected GROUP BY ALL)""")
 
 EVENT_COUNTS_BY_HOUR_SQL = _with(CORRECTED_CTES, """
-SELECT date_trunc('hour', t) AS hour, event, count(*) AS events
+SELECT date_trunc('hour', timezone('UTC', t)) AS hour, event, count(*) AS events
 FROM (SELECT DEP_TIME AS t, 'departed' AS event FROM corrected WHERE DEP_TIME IS NOT NULL
       UNION ALL
       SELECT ARR_TIME, 'arrived' FROM corrected WHERE ARR_TIME IS NOT NULL)
@@ -390,7 +391,8 @@ DISTINCT_FLIGHTS_SQL = _with(DISTINCT_FLIGHTS_CTES,
                              " FROM flights_once")
 
 CONNECTION_COUNTS_SQL = _with(DISTINCT_FLIGHTS_CTES, """
-SELECT a.DEST AS airport, CAST(a.ARR_TIME AS DATE) AS date, count(*) AS connections,
+SELECT a.DEST AS airport, CAST(timezone('UTC', a.ARR_TIME) AS DATE) AS date,
+       count(*) AS connections,
        count(DISTINCT (a.archive, a.line_no)) AS arrivals_used,
        count(DISTINCT (b.archive, b.line_no)) AS departures_used
 FROM flights_once a JOIN flights_once b
