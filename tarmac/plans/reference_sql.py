@@ -422,6 +422,50 @@ FROM monthly m LEFT JOIN monthly p
   ON m.carrier IS NOT DISTINCT FROM p.carrier AND m.year * 12 + m.month = p.year * 12 + p.month + 1
 """)
 
+CLOCK_ANOMALIES_SQL = _with(PARSED_CTES, """
+SELECT archive, line_no, clock_column, value,
+       CASE WHEN value = '2400' THEN 'midnight_2400'
+            WHEN length(value) < 4 THEN 'short'
+            WHEN regexp_matches(value, '^[0-9]{4}$') THEN 'out_of_range'
+            ELSE 'malformed' END AS kind
+FROM (SELECT archive, line_no, unnest(['CRS_DEP_TIME', 'DEP_TIME', 'WHEELS_OFF', 'WHEELS_ON',
+                                       'CRS_ARR_TIME', 'ARR_TIME']) AS clock_column,
+             unnest([CRS_DEP_TIME, DEP_TIME, WHEELS_OFF, WHEELS_ON, CRS_ARR_TIME, ARR_TIME])
+               AS value
+      FROM parsed)
+WHERE value IS NOT NULL
+  AND NOT (regexp_matches(value, '^[0-9]{4}$') AND CAST(substr(value, 1, 2) AS INT) <= 23
+           AND CAST(substr(value, 3, 2) AS INT) <= 59)""")
+
+MISSING_AIRPORT_FLIGHTS_SQL = _with(PARSED_CTES + "," + AIRPORT_CTES, """
+SELECT archive, line_no, side, seq_id,
+       CASE WHEN d.seq_id IS NULL THEN 'absent' ELSE 'no_zone' END AS problem
+FROM (SELECT archive, line_no, 'origin' AS side, ORIGIN_AIRPORT_SEQ_ID AS s,
+             coalesce(CRS_DEP_TIME, DEP_TIME, WHEELS_OFF) IS NOT NULL AS clocked FROM parsed
+      UNION ALL
+      SELECT archive, line_no, 'dest', DEST_AIRPORT_SEQ_ID,
+             coalesce(WHEELS_ON, CRS_ARR_TIME, ARR_TIME) IS NOT NULL FROM parsed) f
+LEFT JOIN dim d ON f.s = d.seq_id
+WHERE d.seq_id IS NULL OR (d.zone = 'TIMEZONE' AND clocked)""".replace(
+    "SELECT archive, line_no, side, seq_id,", "SELECT archive, line_no, side, f.s AS seq_id,"))
+
+AIRPORT_VERSION_VALIDITY_SQL = _with(PARSED_CTES + "," + AIRPORT_CTES, """
+, ranges AS (
+  SELECT f[1] AS seq_id, TRY_CAST(f[29] AS DATE) AS valid_from,
+         CASE WHEN f[30] = '' THEN NULL ELSE TRY_CAST(f[30] AS DATE) END AS valid_to
+  FROM airport_fields),
+sides AS (
+  SELECT archive, line_no, 'origin' AS side, ORIGIN_AIRPORT_SEQ_ID AS seq_id, FL_DATE,
+         CAST(try_strptime(FL_DATE, '%Y-%m-%d') AS DATE) AS d FROM parsed
+  UNION ALL
+  SELECT archive, line_no, 'dest', DEST_AIRPORT_SEQ_ID, FL_DATE,
+         CAST(try_strptime(FL_DATE, '%Y-%m-%d') AS DATE) FROM parsed)
+SELECT s.archive, s.line_no, s.side, s.seq_id, s.FL_DATE
+FROM sides s JOIN ranges r ON s.seq_id = r.seq_id
+GROUP BY ALL
+HAVING NOT bool_or(coalesce(s.d >= r.valid_from AND (r.valid_to IS NULL OR s.d <= r.valid_to),
+                            false))""")
+
 # Statement per query name.
 STATEMENTS = {
     "validate_deliveries": VALIDATE_DELIVERIES_SQL,
@@ -457,4 +501,7 @@ STATEMENTS = {
     "connection_counts": CONNECTION_COUNTS_SQL,
     "flight_status_upsert": FLIGHT_STATUS_UPSERT_SQL,
     "carrier_month_over_month": CARRIER_MONTH_OVER_MONTH_SQL,
+    "clock_anomalies": CLOCK_ANOMALIES_SQL,
+    "missing_airport_flights": MISSING_AIRPORT_FLIGHTS_SQL,
+    "airport_version_validity": AIRPORT_VERSION_VALIDITY_SQL,
 }
