@@ -55,7 +55,9 @@ def split_csv(line) -> Column:
 
 def utc_wall(ts) -> Column:
     """A timestamp as the wall-clock time in UTC (TIMESTAMP_NTZ), whatever the session zone."""
-    return F.convert_timezone(None, F.lit("UTC"), _col(ts))
+    seconds = (F.unix_micros(_col(ts)).cast("decimal(20,0)") / F.lit(1_000_000)).cast("decimal(18,6)")
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + F.make_dt_interval(
+        F.lit(0), F.lit(0), F.lit(0), seconds)
 
 
 def utc_text(ts) -> Column:

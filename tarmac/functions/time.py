@@ -39,7 +39,7 @@ def clock_offset(clock) -> Column:
     """The clock as a day-time interval: first two characters hours, the rest minutes."""
     c = _col(clock)
     return F.make_dt_interval(F.lit(0), F.substring(c, 1, 2).cast("int"),
-                              F.substring(c, 3, 64).cast("int"), F.lit(0))
+                              F.substring(c, 3, 2**31 - 1).cast("int"), F.lit(0))
 
 
 def resolve_repeated_midnight(first, zone, wall_midnight) -> Column:

@@ -117,8 +117,9 @@ def shell_published_lines(lines: DataFrame) -> DataFrame:
 def delivery_latency(status: DataFrame) -> DataFrame:
     """How long after the end of its reported month each delivery landed, and its position
     among the deliveries of its archive."""
-    month_end = F.make_timestamp(F.col("year"), F.col("month"), F.lit(1), F.lit(0), F.lit(0),
-                                 F.lit(0), F.lit("UTC")) + F.expr("INTERVAL 1 MONTH")
+    after = F.add_months(F.make_date("year", "month", F.lit(1)), 1)
+    month_end = F.make_timestamp(F.year(after), F.month(after), F.lit(1), F.lit(0), F.lit(0),
+                                 F.lit(0), F.lit("UTC"))
     number = F.row_number().over(Window.partitionBy("archive").orderBy("landed_at"))
     return (status
             .withColumn("month_end", month_end)

@@ -18,7 +18,8 @@ from tarmac.operators.upsert import merge_into
 from tarmac.plans.flights import corrected_flights, flight_text_lines, time_correct_flights
 from tarmac.schema import CORRECTED_FIELDS, FLIGHT_KEY
 from tarmac.sources import tables
-from tarmac.sources.sinks import replace_partitions, write_event_table, write_text_lines
+from tarmac.sources.sinks import (EVENT_MONTH, clear_partitions, replace_partitions,
+                                  with_event_month, write_event_table, write_text_lines)
 
 
 def flight_events(spark: SparkSession, folder: str) -> DataFrame:
@@ -67,12 +68,16 @@ def reprocess_month_events(spark: SparkSession, folder: str, year: int | None =
 
 def run_reprocess_month(spark: SparkSession, folder: str, table_path: str, year: int,
                         month: int) -> None:
-    """Replace only one flight month of an event table stored partitioned by ``fl_month``
-    (``yyyy-MM``); every other month stays as it was. Running it twice equals running it once.
-    """
-    rows = reprocess_month_events(spark, folder, year, month)
-    replace_partitions(rows.withColumn("fl_month", F.date_format("FL_DATE", "yyyy-MM")),
-                       table_path, ["fl_month"])
+    """Replace only one flight month of the event table that ``run_flight_events_table`` writes;
+    every other month stays as it was, and a month without events ends up empty. Running it twice
+    equals running it once."""
+    tables.shared_dir(spark)
+    rows = with_event_month(reprocess_month_events(spark, folder, year, month)).transform(
+        tables.durable)
+    if rows.isEmpty():
+        clear_partitions(table_path, rows, [{EVENT_MONTH: f"{year:04d}-{month:02d}"}])
+    else:
+        replace_partitions(rows, table_path, [EVENT_MONTH])
 
 
 # ---------------------------------------------------------------------------------------------

@@ -16,7 +16,7 @@ from tarmac.functions.time import parse_date
 from tarmac.operators import deliveries as D
 from tarmac.operators.parse import parse_flights
 from tarmac.sources import tables
-from tarmac.sources.sinks import write_raw_store
+from tarmac.sources.sinks import clear_partitions, read_raw_store, write_raw_store
 from tarmac.schema import FLIGHT_FIELDS
 
 
@@ -61,7 +61,8 @@ def delivery_revision_diff(spark: SparkSession, folder: str) -> DataFrame:
 def run_monthly_ingest(spark: SparkSession, folder: str, raw_store: str,
                        months: list[tuple[int, int]] | None = None) -> DataFrame:
     """Publish into ``raw_store`` (all months, or only ``months``) and return the status of
-    every delivery considered. Only the archives of the chosen months are rewritten."""
+    every delivery considered. The chosen months are replaced: an archive stored for one of them
+    that no longer publishes anything ends up empty. Other months stay as they are."""
     lines = tables.flight_lines(spark, folder)
     if months:
         wanted = F.lit(False)
@@ -70,7 +71,16 @@ def run_monthly_ingest(spark: SparkSession, folder: str, raw_store: str,
         lines = lines.filter(wanted)
     tables.shared_dir(spark)
     status = D.delivery_flags(lines).transform(tables.durable)
-    write_raw_store(D.published_lines(lines, status), raw_store)
+    published = D.published_lines(lines, status)
+    write_raw_store(published, raw_store)
+    month = F.substring("archive", 1, 6)
+    if not status.isEmpty():
+        stored = read_raw_store(spark, raw_store).select("year", "month", "archive").distinct()
+        considered = status.select(month.alias("period")).distinct()
+        gone = (stored.withColumn("period", month).join(considered, "period", "left_semi")
+                .join(status.filter("published").select("archive"), "archive", "left_anti"))
+        clear_partitions(raw_store, published, [  # archives of the months, a few hundred each
+            {k: r[k] for k in ("year", "month", "archive")} for r in gone.collect()])
     return status
 
 
@@ -167,6 +177,16 @@ def ingest_request_dispatch(spark: SparkSession, folder: str, token: str | None
         F.when(action != "ignored", F.col("b.bucket")).alias("bucket"))
 
 
+def run_ingest_requests(spark: SparkSession, folder: str, raw_store: str,
+                        token: str | None = None) -> DataFrame | None:
+    """Publish the month of every accepted request into ``raw_store``, each month once however often
+    it is asked for, and return the status of its deliveries; None if no request is accepted."""
+    accepted = ingest_request_dispatch(spark, folder, token).filter("action <> 'ignored'")
+    months = sorted({(int(r["year"]), int(r["month"]))
+                     for r in accepted.select("year", "month").distinct().collect()})
+    return run_monthly_ingest(spark, folder, raw_store, months) if months else None
+
+
 # ---------------------------------------------------------------------------------------------
 # Source-side queries over published flights
 # ---------------------------------------------------------------------------------------------

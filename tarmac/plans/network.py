@@ -94,6 +94,8 @@ def pagerank(routes: DataFrame, damping: float = 0.85, tolerance: float = 1e-8,
             checked = y
             if change is None or change < tolerance:
                 break
+    else:
+        raise RuntimeError(f"ranks still change after {max_iterations} steps")
     y = y.transform(durable)
     total = y.agg(F.sum("y")).first()[0]
     return y.select("airport", (F.col("y") / F.lit(total)).alias("rank"))

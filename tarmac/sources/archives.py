@@ -49,11 +49,11 @@ def _unzip_batches(member_glob: str | None, batch_lines: int):
                     if member_glob is not None:
                         names = [n for n in names if fnmatch.fnmatch(n, member_glob)]
                     if not names:
-                        continue
+                        raise ValueError(f"{archive} has no member {member_glob or ''}".rstrip())
                     member = names[0]
                     buf = []
                     with zf.open(member) as fh:
-                        text = io.TextIOWrapper(fh, encoding="utf-8", errors="replace",
+                        text = io.TextIOWrapper(fh, encoding="utf-8",
                                                 newline="\n")
                         for no, line in enumerate(text, start=1):
                             buf.append({"archive": archive, "csv_member": member,
@@ -73,7 +73,8 @@ def read_zipped_lines(spark: SparkSession, landing: str, member_glob: str | None
     """``archive, csv_member, landed_at, line_no, line_text`` for every ``*.zip`` under
     ``landing`` (searched recursively): the lines of the archive's first CSV member, or of its
     first member matching ``member_glob``, numbered from 1, line ends removed (a CR before the
-    LF is kept, as delivered). ``landed_at`` is the archive file's modification time."""
+    LF is kept, as delivered). ``landed_at`` is the archive file's modification time. An archive
+    without such a member, or with bytes that are not UTF-8, fails the job."""
     files = (spark.read.format("binaryFile").option("pathGlobFilter", "*.zip")
              .option("recursiveFileLookup", "true").load(landing)
              .select("path", "modificationTime", "content"))

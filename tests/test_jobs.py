@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from tarmac.operators.events import flight_events as expand_events
 from tarmac.plans import events, flights, ingest
-from tarmac.sources.sinks import read_raw_store
+from tarmac.functions.text import utc_text
+from tarmac.sources.sinks import read_event_table, read_raw_store
 
 from compare import normalise
 
@@ -52,26 +53,60 @@ def test_flight_and_event_text(spark, small):
     assert all(line.split(",")[33] in ("departed", "arrived") for line in e_lines)
 
 
-def test_event_table_is_replaced_by_each_run(spark, small):
-    path = os.path.join(scratch(), "table")
+def test_event_table_is_replaced_by_each_run_and_rebuilt_by_month(spark, small):
+    path, out = os.path.join(scratch(), "table"), os.path.join(scratch(), "f")
     for _ in range(2):
-        events.run_flight_events_table(spark, small, os.path.join(scratch(), "f"),
-                                       table_path=path)
-    got = spark.read.parquet(path)
+        events.run_flight_events_table(spark, small, out, table_path=path)
     want = events.flight_events_table(spark, small)
+    got = read_event_table(spark, path)
     assert [(f.name, f.dataType) for f in got.schema] == [(f.name, f.dataType) for f in want.schema]
     assert rows(got) == rows(want)
+    # Rows made stale for the test: one month loses its first event, another gains a copy.
+    march = want.filter("date_format(FL_DATE, 'yyyy-MM') = '2015-03'")
+    march.limit(1).write.mode("overwrite").parquet(f"{path}/fl_month=2015-03")
+    march.limit(1).write.mode("overwrite").parquet(f"{path}/fl_month=2030-01")
+    for year, month in ((2015, 3), (2030, 1)):
+        events.run_reprocess_month(spark, small, path, year, month)
+    assert rows(read_event_table(spark, path)) == rows(want)
 
 
-def test_reprocess_month_replaces_only_that_month(spark, small):
-    path = os.path.join(scratch(), "table")
-    all_rows = events.flight_events_table(spark, small) \
-        .withColumn("fl_month", F.date_format("FL_DATE", "yyyy-MM"))
-    all_rows.write.partitionBy("fl_month").parquet(path)
-    for _ in range(2):
-        events.run_reprocess_month(spark, small, path, 2015, 3)
-    got = spark.read.parquet(path).drop("fl_month")
-    assert rows(got) == rows(all_rows.drop("fl_month"))
+def test_rerun_month_drops_archives_it_no_longer_publishes(spark, small):
+    store = os.path.join(scratch(), "raw")
+    ingest.run_monthly_ingest(spark, small, store)
+    want = rows(read_raw_store(spark, store))
+    # An archive made up for the test, as if it had been published before and withdrawn since.
+    old = spark.read.parquet(store).limit(5).drop("year", "month", "archive")
+    old.write.parquet(f"{store}/year=2015/month=2/archive=201502_999.zip")
+    ingest.run_monthly_ingest(spark, small, store, months=[(2015, 3)])
+    assert len(rows(read_raw_store(spark, store))) == len(want) + 5
+    ingest.run_monthly_ingest(spark, small, store, months=[(2015, 2)])
+    assert rows(read_raw_store(spark, store)) == want
+
+
+def test_requests_publish_each_month_once(spark, small):
+    store = os.path.join(scratch(), "raw")
+    token = spark.read.parquet(f"{small}/ingest_requests.parquet").selectExpr(
+        "get_json_object(body, '$.token') t").where("t is not null").groupBy("t").count().orderBy(
+        F.desc("count")).first()["t"]
+    asked = {(int(r["year"]), int(r["month"])) for r in ingest.ingest_request_dispatch(
+        spark, small, token).where("action <> 'ignored'").collect()}
+    ingest.run_ingest_requests(spark, small, store, token)
+    want = ingest.monthly_ingest(spark, small)
+    want = want.filter(F.concat_ws("-", "year", "month").isin([f"{y}-{m}" for y, m in asked]))
+    assert rows(read_raw_store(spark, store)) == rows(want)
+
+
+def test_times_do_not_depend_on_the_session_zone(spark, small):
+    latency = rows(ingest.delivery_latency(spark, small))
+    moments = spark.sql("select timestamp_micros(1446359400000000 + id * 1800000000) t from range(8)")
+    text = [r[0] for r in moments.select(utc_text("t")).collect()]
+    assert text[0] == "2015-11-01 06:30:00"
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        assert [r[0] for r in moments.select(utc_text("t")).collect()] == text
+        assert rows(ingest.delivery_latency(spark, small)) == latency
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 
 def test_status_merge_is_idempotent_and_order_free(spark, small):
