@@ -12,6 +12,7 @@ import os
 import struct
 import uuid
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -31,11 +32,14 @@ SKIPPABLE, SEEK_TABLE, SEEK_END = 0x184D2A50, 0x184D2A5E, 0x8F92EAB1
 HAS_CHECKSUMS = 0x80
 # Stands for a null document id in a file.
 NO_ID = -(1 << 63)
-REMEMBERED_WORDS = 300_000
+# Words whose ids a Python worker remembers before it starts afresh.
+REMEMBERED_WORDS = 800_000
+# After an ASCII letter or digit these never join it in one token.
+MARKS = b".,;:!?%&*#"
 
 
 class Encoder:
-    """Token ids of texts, encoding each distinct word of a task once.
+    """Token ids of texts, encoding each distinct word once, without the marks that follow it.
 
     The tokenizer must drop white space and treat the words between it alone, as those with word
     ends do. A text's ids are then those of its words in turn."""
@@ -52,13 +56,23 @@ class Encoder:
         split = [t.split() if t else [] for t in texts]
         if len(self.known) > REMEMBERED_WORDS:
             self.known = {}
-        new = list(set().union(*split) - self.known.keys())
-        found = self.tokenizer.encode_batch_fast([w.decode("utf-8", "replace") for w in new],
+        new = set().union(*split) - self.known.keys()
+        marked = {w: len(core) for w in new if (core := w.rstrip(MARKS)) != w and core[-1:].isalnum()}
+        parts = {p for w, n in marked.items() for p in (w[:n], w[n:])}
+        plain = list(((new - marked.keys()) | parts) - self.known.keys())
+        found = self.tokenizer.encode_batch_fast([w.decode("utf-8", "replace") for w in plain],
                                                  add_special_tokens=False)
-        self.known.update((w, np.array(e.ids, self.kind).tobytes()) for w, e in zip(new, found))
+        self.known.update((w, np.array(e.ids, self.kind).tobytes()) for w, e in zip(plain, found))
+        self.known.update((w, self.known[w[:n]] + self.known[w[n:]]) for w, n in marked.items())
         return [b"".join(map(self.known.__getitem__, s)) + self.end for s in split]
 
 
+@lru_cache(maxsize=1)
+def shared_encoder(tokenizer_file: str, end_id: int) -> Encoder:
+    """One encoder per Python worker, so that later tasks know the words of earlier ones."""
+    return Encoder(tokenizer_file, end_id)
+
+
 def _store(path: str) -> tuple[pyarrow.fs.FileSystem, str]:
     """The file system of a path or URI, and the path in it."""
     if path.startswith("file:/") and not path.startswith("file://"):
@@ -140,7 +154,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str,
     placed = docs.select("doc_id", "text").repartitionByRange(*order).sortWithinPartitions(*order)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(tokenizer_file, end_id)
+        encoder = shared_encoder(tokenizer_file, end_id)
         place, writer, stream, tokens = TaskContext.get().partitionId(), None, None, 0
         store, folder = _store(path)
         name = f"tokens-{place:06d}"

@@ -69,7 +69,8 @@ def test_toxicity_finds_held_out_words_in_context(spark):
 
 
 def test_token_files_hold_what_the_tokenizer_says(spark):
-    rows = list(enumerate(ODD_TEXTS + texts(50) + ["it's 3<|endoftext|>x y \x1c z"])) + [
+    marked = "it's 3<|endoftext|>x y \x1c z it's. Don't, é. a.b?! 3.5% x's;: <|endoftext|>."
+    rows = list(enumerate(ODD_TEXTS + texts(50) + [marked])) + [
         (3, "again"), (None, "no id")]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     path = scratch_path(spark, "tokens")
