@@ -53,6 +53,14 @@ def split_csv(line) -> Column:
                        lambda f: F.regexp_replace(f, '"', ""))
 
 
+def split_quoted(line) -> Column:
+    """``split_csv`` for files that write a quote within quoted text as two quotes."""
+    def unquote(field: Column) -> Column:
+        inner = F.regexp_replace(field, r'\A"|"\z', "")
+        return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+    return F.transform(F.split(_col(line), _CSV_SEPARATOR, -1), unquote)
+
+
 def utc_wall(ts) -> Column:
     """A timestamp as the wall-clock time in UTC (TIMESTAMP_NTZ), whatever the session zone."""
     seconds = (F.unix_micros(_col(ts)).cast("decimal(20,0)") / F.lit(1_000_000)).cast("decimal(18,6)")

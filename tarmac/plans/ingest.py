@@ -8,7 +8,7 @@ partition overwrite), so rerunning a month never touches another.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.functions.periods import following_month, period_from_name
@@ -64,7 +64,7 @@ def run_monthly_ingest(spark: SparkSession, folder: str, raw_store: str,
     every delivery considered. The chosen months are replaced: an archive stored for one of them
     that no longer publishes anything ends up empty. Other months stay as they are."""
     lines = tables.flight_lines(spark, folder)
-    if months:
+    if months is not None:
         wanted = F.lit(False)
         for y, m in months:
             wanted = wanted | F.col("archive").startswith(f"{y:04d}{m:02d}")
@@ -145,6 +145,19 @@ def run_next_month_ingest(spark: SparkSession, folder: str, raw_store: str) -> D
 TOKEN_SETTING = "tarmac.ingest.token"
 
 
+def _is_json_object(body: str) -> Column:
+    return F.col(body).rlike(r"^\s*\{") & F.col(body).rlike(r"\}\s*$") \
+        & F.try_parse_json(body).isNotNull()
+
+
+def common_token(requests: DataFrame) -> str:
+    """The token that most well-formed requests carry, ties to the least text; empty without any."""
+    tokens = requests.where(_is_json_object("body")).select(
+        F.get_json_object("body", "$.token").alias("token")).where("token is not null")
+    row = tokens.groupBy("token").count().orderBy(F.desc("count"), "token").first()
+    return row["token"] if row else ""
+
+
 def ingest_request_dispatch(spark: SparkSession, folder: str, token: str | None = None
                             ) -> DataFrame:
     """For each call to the ingest entry point: ``ignored`` (not a JSON object, or a token other
@@ -157,12 +170,11 @@ def ingest_request_dispatch(spark: SparkSession, folder: str, token: str | None
     requests = tables.ingest_requests(spark, folder)
     schema = "token string, bucket string, year string, month string"
     body = F.from_json(F.col("body"), schema, {"mode": "PERMISSIVE"})
-    is_object = F.col("body").rlike(r"^\s*\{") & F.col("body").rlike(r"\}\s*$") \
-        & F.try_parse_json("body").isNotNull()
     nxt = latest_stored_month(spark, folder).collect()
     next_y = F.lit(f"{nxt[0]['next_year']:04d}" if nxt else None).cast("string")
     next_m = F.lit(f"{nxt[0]['next_month']:02d}" if nxt else None).cast("string")
-    parsed = requests.select("request_id", "received_at", is_object.alias("is_object"),
+    parsed = requests.select("request_id", "received_at",
+                             _is_json_object("body").alias("is_object"),
                              body.alias("b"))
     accepted = F.coalesce(F.col("is_object") & (F.col("b.token") == F.lit(token)), F.lit(False))
     explicit = (F.length(F.coalesce("b.year", F.lit(""))) > 0) & \
@@ -178,13 +190,34 @@ def ingest_request_dispatch(spark: SparkSession, folder: str, token: str | None
 
 
 def run_ingest_requests(spark: SparkSession, folder: str, raw_store: str,
-                        token: str | None = None) -> DataFrame | None:
+                        token: str | None = None) -> DataFrame:
     """Publish the month of every accepted request into ``raw_store``, each month once however often
-    it is asked for, and return the status of its deliveries; None if no request is accepted."""
-    accepted = ingest_request_dispatch(spark, folder, token).filter("action <> 'ignored'")
-    months = sorted({(int(r["year"]), int(r["month"]))
-                     for r in accepted.select("year", "month").distinct().collect()})
-    return run_monthly_ingest(spark, folder, raw_store, months) if months else None
+    it is asked for. Returns each request with the number of archives its month published and an
+    ``outcome``: ``ignored``, ``no_such_month``, ``nothing_to_publish`` or ``published``."""
+    year, month = (F.col(c).try_cast("int") for c in ("year", "month"))
+    asks = (F.col("action") != "ignored") & year.between(1, 9999) & month.between(1, 12)
+    requests = tables.durable(ingest_request_dispatch(spark, folder, token).withColumn(
+        "period", F.when(asks, F.format_string("%04d%02d", year, month))))
+    periods = [r[0] for r in requests.select("period").distinct().collect() if r[0]]
+    status = run_monthly_ingest(spark, folder, raw_store,
+                                sorted((int(p[:4]), int(p[4:])) for p in periods))
+    published = status.filter("published").groupBy(
+        F.substring("archive", 1, 6).alias("period")).agg(F.count("*").alias("archives"))
+    outcome = (F.when(F.col("action") == "ignored", "ignored")
+               .when(F.col("period").isNull(), "no_such_month")
+               .when(F.col("archives").isNull(), "nothing_to_publish").otherwise("published"))
+    return requests.join(published, "period", "left").select(
+        "request_id", "received_at", "action", "year", "month",
+        F.coalesce("archives", F.lit(0)).alias("archives"), outcome.alias("outcome"))
+
+
+def requested_months_ingest(spark: SparkSession, folder: str, token: str | None = None) -> DataFrame:
+    """Carry out every accepted request on a new raw store and return the lines it then holds. The
+    expected token defaults to the one most requests carry."""
+    store = tables.scratch_path(spark, "raw")
+    token = common_token(tables.ingest_requests(spark, folder)) if token is None else token
+    run_ingest_requests(spark, folder, store, token)
+    return read_raw_store(spark, store)
 
 
 # ---------------------------------------------------------------------------------------------

@@ -12,10 +12,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tarmac.functions.text import utc_wall
 from tarmac.functions.time import hour_start, parse_date
 from tarmac.operators.timeline import connection_counts as count_connections
-from tarmac.operators.timeline import ordered_gaps, rolling_mean
-from tarmac.plans.flights import parse_flight_lines, time_correct_flights
+from tarmac.operators.timeline import late_departures_next_day, ordered_gaps, rolling_mean
+from tarmac.plans.flights import (corrected_flights_wall_clock, parse_flight_lines,
+                                  time_correct_flights)
 
 
 def num(name: str) -> Column:
@@ -104,6 +106,24 @@ def diversions_by_origin(spark: SparkSession, folder: str) -> DataFrame:
                           F.when(F.col("departed") > 0, F.col("diverted") / F.col("departed")))
 
 
+def airport_local_day_traffic(spark: SparkSession, folder: str) -> DataFrame:
+    """Departures and arrivals per airport code and calendar day in the airport's own zone, by the
+    times they took place. A flight due before midnight that left after it counts on the later day."""
+    def day(ts: str, zone: str) -> Column:
+        return F.to_date(F.convert_timezone(F.lit("UTC"), F.col(zone), utc_wall(ts)))
+    flights = late_departures_next_day(corrected_flights_wall_clock(spark, folder))
+    sides = F.array(
+        F.struct(F.col("ORIGIN").alias("airport"), F.lit(1).alias("left"),
+                 F.when(F.col("DEP_TIME").isNotNull(), day("DEP_TIME", "DEP_AIRPORT_TZ"))
+                 .alias("local_day")),
+        F.struct(F.col("DEST").alias("airport"), F.lit(0).alias("left"),
+                 F.when(F.col("ARR_TIME").isNotNull(), day("ARR_TIME", "ARR_AIRPORT_TZ"))
+                 .alias("local_day")))
+    return (flights.select(F.inline(sides)).where("local_day is not null")
+            .groupBy("airport", "local_day")
+            .agg(F.sum("left").alias("departures"), F.sum(1 - F.col("left")).alias("arrivals")))
+
+
 def taxi_times_by_airport(spark: SparkSession, folder: str) -> DataFrame:
     """Mean taxi-out of departures and mean taxi-in of arrivals per airport code, from one pass
     that emits each flight once for its origin and once for its destination."""
