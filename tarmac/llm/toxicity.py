@@ -37,10 +37,19 @@ CALIBRATION_ROWS = 20
 # Words whose pieces a task remembers before it starts afresh.
 REMEMBERED_WORDS = 200_000
 _MARKS = string.punctuation + "«»„“”‚‘’…–—¡¿"
+_ASCII_MARKS = string.punctuation.encode()
+# Checksums so far of the prefixes that keep the rows of four and of five letters apart.
+_FOUR, _FIVE = crc32(b"4 "), crc32(b"5 ")
 
 
 def pieces(word: bytes) -> tuple[int, int, int]:
     """The embedding rows of a word: of all its letters, the first four and the first five."""
+    if word.isascii():  # the same rows without decoding
+        letters = word.lower().strip(_ASCII_MARKS)
+        if not letters:
+            return 0, 0, 0
+        return (1 + crc32(letters) % (BUCKETS - 1), 1 + crc32(letters[:4], _FOUR) % (BUCKETS - 1),
+                1 + crc32(letters[:5], _FIVE) % (BUCKETS - 1))
     letters = word.decode("utf-8", "replace").lower().strip(_MARKS)
     if not letters:
         return 0, 0, 0
