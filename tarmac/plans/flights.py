@@ -7,7 +7,7 @@ and destination coordinates and zones; they are the base of every event job and
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.functions.text import csv_line, render_fields
@@ -55,9 +55,9 @@ def airport_line_issues(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def broadcast_dimension(spark: SparkSession, folder: str) -> DataFrame:
-    """The airport dimension, hinted for broadcast when the master list is proven small."""
-    return tables.broadcast_if_small(airport_zone_dimension(spark, folder),
-                                     bound=tables.airport_lines(spark, folder))
+    """The airport dimension, computed once for all joins of a query and hinted for broadcast when
+    it is proven small."""
+    return tables.broadcast_if_small(tables.durable(airport_zone_dimension(spark, folder)))
 
 
 def corrected_flights(spark: SparkSession, folder: str, dst: str = MIDNIGHT,
@@ -165,20 +165,22 @@ def missing_airport_flights(spark: SparkSession, folder: str) -> DataFrame:
 
 def airport_version_validity(spark: SparkSession, folder: str) -> DataFrame:
     """Flights naming an airport version whose validity range does not cover the flight date.
-    Sequence ids absent from the master list are not reported."""
+    Sequence ids absent from the master list are not reported. The master list gives one row of
+    ranges per id, so flights are not shuffled."""
     flights = parse_flight_lines(spark, folder)
     ranges = A.version_ranges(A.parse_airport_lines(tables.airport_lines(spark, folder)))
+    ranges = ranges.groupBy(F.col("seq_id").alias("_seq")).agg(
+        F.collect_list(F.struct("valid_from", "valid_to")).alias("ranges"))
     ranges = tables.broadcast_if_small(ranges, bound=tables.airport_lines(spark, folder))
     sides = F.array(
         F.struct(F.lit("origin").alias("side"), F.col("ORIGIN_AIRPORT_SEQ_ID").alias("seq_id")),
         F.struct(F.lit("dest").alias("side"), F.col("DEST_AIRPORT_SEQ_ID").alias("seq_id")))
     rows = flights.select("archive", "line_no", "FL_DATE", parse_date("FL_DATE").alias("d"),
                           F.inline(sides))
-    covers = (F.col("d") >= F.col("valid_from")) & \
-        (F.col("valid_to").isNull() | (F.col("d") <= F.col("valid_to")))
-    checked = (rows.join(ranges.withColumnRenamed("seq_id", "_seq"),
-                         F.col("seq_id") == F.col("_seq"))
-               .groupBy("archive", "line_no", "side", "seq_id", "FL_DATE")
-               .agg(F.max(F.coalesce(covers, F.lit(False))).alias("covered")))
-    return checked.filter(~F.col("covered")).select("archive", "line_no", "side", "seq_id",
-                                                    "FL_DATE")
+
+    def covers(r: Column) -> Column:
+        return F.coalesce((F.col("d") >= r["valid_from"])
+                          & (r["valid_to"].isNull() | (F.col("d") <= r["valid_to"])), F.lit(False))
+    return (rows.join(ranges, F.col("seq_id") == F.col("_seq"))
+            .filter(~F.exists("ranges", covers))
+            .select("archive", "line_no", "side", "seq_id", "FL_DATE"))

@@ -18,6 +18,7 @@ from tarmac.operators.timeline import connection_counts as count_connections
 from tarmac.operators.timeline import late_departures_next_day, ordered_gaps, rolling_mean
 from tarmac.plans.flights import (corrected_flights_wall_clock, parse_flight_lines,
                                   time_correct_flights)
+from tarmac.sources.tables import durable
 
 
 def num(name: str) -> Column:
@@ -45,17 +46,14 @@ def carrier_month_delays(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def carrier_month_over_month(spark: SparkSession, folder: str) -> DataFrame:
-    """Each carrier's mean departure delay against its previous calendar month. The lookup is a
-    join of the small monthly table with itself shifted by one month."""
+    """Each carrier's mean departure delay against its previous calendar month, if it flew then."""
     monthly = carrier_month_delays(spark, folder).select("carrier", "year", "month",
                                                          "avg_dep_delay")
     idx = F.col("year") * 12 + F.col("month")
-    prev = monthly.select(F.col("carrier").alias("p_carrier"), (idx + 1).alias("p_idx"),
-                          F.col("avg_dep_delay").alias("prev_avg_dep_delay"))
-    joined = monthly.join(prev, (F.col("carrier").eqNullSafe(F.col("p_carrier")))
-                          & (idx == F.col("p_idx")), "left")
-    return joined.select("carrier", "year", "month", "avg_dep_delay", "prev_avg_dep_delay",
-                         (F.col("avg_dep_delay") - F.col("prev_avg_dep_delay")).alias("change"))
+    by_month = Window.partitionBy("carrier").orderBy(idx)
+    prev = F.when(F.lag(idx).over(by_month) == idx - 1, F.lag("avg_dep_delay").over(by_month))
+    return monthly.withColumn("prev_avg_dep_delay", prev).withColumn(
+        "change", F.col("avg_dep_delay") - F.col("prev_avg_dep_delay"))
 
 
 def route_on_time_rate(spark: SparkSession, folder: str) -> DataFrame:
@@ -242,7 +240,7 @@ def departure_gaps_by_airport(spark: SparkSession, folder: str) -> DataFrame:
     rows = (time_correct_flights(spark, folder).filter(F.col("DEP_TIME").isNotNull())
             .select("archive", "line_no", F.col("ORIGIN_AIRPORT_SEQ_ID").alias("origin_seq_id"),
                     F.col("DEP_TIME").alias("dep_time")))
-    return (ordered_gaps(rows, "origin_seq_id", "dep_time", ["archive", "line_no"])
+    return (ordered_gaps(durable(rows), "origin_seq_id", "dep_time", ["archive", "line_no"])
             .select("archive", "line_no", "origin_seq_id", "dep_time", "seq",
                     F.floor(F.col("gap_seconds") / 60).cast("long").alias("gap_minutes")))
 
