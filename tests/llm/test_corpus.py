@@ -14,7 +14,7 @@ from tokenizers import Tokenizer
 
 from tarmac.llm import host_reputation as H
 from tarmac.llm.leak_filter import drop_leaks, mark_leaks
-from tarmac.llm.maxent_lm import score_texts
+from tarmac.llm.maxent_lm import Vocabulary, log_probabilities, score_texts
 from tarmac.llm.queries import URL_RULES, tokenizer_file
 from tarmac.llm.shard_table import fill_table, with_shard
 from tarmac.llm.source_mix import mix, mixed, source_targets
@@ -182,3 +182,25 @@ def test_language_model_beats_frequencies_on_held_out_texts(spark):
     held = [r for i, r in got.items() if i % 10 == 0 and i < 1000]
     assert sum(r["score"] for r in held) > sum(r["base_score"] for r in held) + 2 * len(held)
     assert score_texts(docs.limit(0), F.lit(True)).count() == 0
+
+
+def test_language_model_tells_rare_words_with_one_ending_apart(spark):
+    # Made-up phrases: "york" follows "new" and "fork" follows "old", equally often.
+    filler = texts(300)
+    rows = [(i, f"{t} {('new york', 'old fork')[i % 2]} {t}" if i < 40 else t)
+            for i, t in enumerate(filler)]
+    rows += [(1000, "new york"), (1001, "new fork"), (1002, "old fork"), (1003, "old york")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r["doc_id"]: r["score"] for r in score_texts(docs, F.col("doc_id") < 1000).collect()}
+    assert got[1000] > got[1001] + 1 and got[1002] > got[1003] + 1
+
+
+def test_probabilities_of_all_words_sum_to_one():
+    vocabulary = Vocabulary(np.array([0, 1, 2, 7, 10]), np.array([5.1, 3.1, 5, 12]))
+    rng = np.random.default_rng(1)
+    seen = rng.integers(0, 10, (3, 500))
+    tried = np.array([[4] * 10, [7] * 10, range(10)])
+    far, near, word = np.concatenate([seen, tried], axis=1)
+    learn = np.repeat([1.0, 0.0], [500, 10])
+    found = log_probabilities(vocabulary, far, near, word, learn)[500:]
+    assert np.exp(found).sum() == pytest.approx(1)
