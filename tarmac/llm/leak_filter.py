@@ -37,15 +37,15 @@ def _places(masks: tuple[str, ...]) -> Column:
 def benchmark_seeds(benchmark: DataFrame, masks: tuple[str, ...] = MASKS,
                     overlap_words: int = OVERLAP_WORDS) -> DataFrame:
     """``seed`` hashes of every position of the benchmark texts (``item_id``, ``text``), each with
-    the stretch of up to ``overlap_words`` words to compare (``passage``) and the seed's ``offset``
-    in it. The stretch starts at the seed, or as far before it as the text's end requires. Equal
-    seeds with equal stretches are kept once, for the smallest item. Texts shorter than the longest
+    the ``passage`` that all stretches of ``overlap_words`` words around the seed cover, as far as the
+    text goes, and the seed's ``offset`` in it. Equal seeds with equal passages are kept once, for the smallest item. Texts shorter than the longest
     mask are too short to tell a leak from common speech and have no seeds."""
     longest = max(map(len, masks))
-    start = F.greatest(F.least(F.col("at"), F.size("words") - overlap_words), F.lit(0))
+    start = F.greatest(F.col("at") - (overlap_words - longest), F.lit(0))
     return (benchmark.select("item_id", word_list(F.col("text")).alias("words"))
             .where(F.size("words") >= longest).select("item_id", "words", _places(masks).alias("at"))
-            .select("item_id", F.slice("words", start + 1, overlap_words).alias("passage"),
+            .select("item_id", F.slice("words", start + 1, F.col("at") - start + overlap_words)
+                    .alias("passage"),
                     (F.col("at") - start).alias("offset"),
                     F.explode(_seeds(F.col("words"), F.col("at"), masks)).alias("seed"))
             .groupBy("seed", "passage", "offset").agg(F.min("item_id").alias("item_id")))
@@ -58,8 +58,9 @@ def leaks(docs: DataFrame, benchmark: DataFrame, masks: tuple[str, ...] = MASKS,
 
     The words that a few fixed masks select at every position of a text are hashed and joined with
     the hashes of the benchmark, so a substituted word at an ignored position does not hide a
-    passage. Around each hit the aligned words are then compared: a hit counts when at least
-    ``least_share`` of them are equal. Rows equal in id and text give one row. Null and empty texts,
+    passage. The aligned words of every stretch of ``overlap_words`` words that contains the hit are then
+    compared: a hit counts when at least ``least_share`` of the words of one stretch are equal. Words
+    of the passage before the document's start or behind its end are unequal. Rows equal in id and text give one row. Null and empty texts,
     an empty benchmark or no documents give no rows."""
     seeds = broadcast_if_small(benchmark_seeds(benchmark, masks, overlap_words))
     placed = docs.select("doc_id", F.xxhash64("text").alias("text_hash"),
@@ -68,7 +69,7 @@ def leaks(docs: DataFrame, benchmark: DataFrame, masks: tuple[str, ...] = MASKS,
     hits = (placed.select("doc_id", "text_hash", "words", _places(masks).alias("at"))
             .select("doc_id", "text_hash", "at",
                     F.explode(_seeds(F.col("words"), F.col("at"), masks)).alias("seed"))
-            .join(seeds, "seed").where(F.col("at") >= F.col("offset"))
+            .join(seeds, "seed")
             .select("doc_id", "text_hash", (F.col("at") - F.col("offset")).alias("first"),
                     "passage", "item_id").distinct()
             .groupBy(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"))
@@ -79,10 +80,12 @@ def leaks(docs: DataFrame, benchmark: DataFrame, masks: tuple[str, ...] = MASKS,
         "doc_id", F.col("_hash").alias("text_hash"), "hits", word_list(F.col("text")).alias("words"))
 
     def compared(hit: Column) -> Column:
-        pairs = F.zip_with(F.slice("words", hit["first"] + 1, overlap_words), hit["passage"],
-                           lambda a, b: F.coalesce(a == b, F.lit(False)))
-        return F.struct((F.size(F.filter(pairs, lambda x: x)) / F.size(hit["passage"]))
-                        .alias("overlap"), hit["item_id"].alias("item_id"))
+        equal = F.transform(hit["passage"], lambda w, i: F.coalesce(
+            F.get("words", hit["first"] + i) == w, F.lit(False)))
+        size = F.least(F.size(hit["passage"]), F.lit(overlap_words))
+        shares = F.transform(F.sequence(F.lit(1), F.size(hit["passage"]) - size + 1), lambda i: F.size(
+            F.filter(F.slice(equal, i, size), lambda x: x)) / size)
+        return F.struct(F.array_max(shares).alias("overlap"), hit["item_id"].alias("item_id"))
 
     held = F.filter(F.transform("hits", compared), lambda h: h["overlap"] >= least_share)
     return (texts.select("doc_id", "text_hash", held.alias("held")).where(F.size("held") > 0)

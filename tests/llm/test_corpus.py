@@ -148,6 +148,17 @@ def test_leaks_survive_a_substituted_word(spark):
     assert drop_leaks(docs, tests.limit(0)).count() == len(rows)
 
 
+def test_leaks_are_found_around_a_hit(spark):
+    passage = [f"term{i}" for i in range(50)]
+    changed = [f"other{i}" if i in (11, 13, 19) else w for i, w in enumerate(passage)]
+    rows = [(1, " ".join(["before"] * 9 + changed[10:25] + ["after"] * 9)), (2, " ".join(passage[36:])),
+            (3, " ".join(passage[:10] + ["after"] * 9))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    tests = spark.createDataFrame([(7, " ".join(passage))], "item_id long, text string")
+    got = {r["doc_id"]: r["overlap"] for r in mark_leaks(docs, tests).collect()}
+    assert got == {1: pytest.approx(12 / 15), 2: pytest.approx(14 / 15), 3: None}
+
+
 def test_tool_calls_are_linked_checked_and_ordered(spark):
     tools = {"f": {"type": "object", "required": ["x"], "properties": {"x": {"type": "integer"}}}}
     use = lambda i: json.dumps({"x": {"$result": i}})
