@@ -6,7 +6,7 @@ import json
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tarmac.sources.tables import durable
@@ -53,23 +53,45 @@ def schema_error(value, schema: dict, at: str = "arguments") -> str | None:
     return None
 
 
+def _numbered(df: DataFrame) -> DataFrame:
+    """``df`` with ``nth``: the how manieth row of its conversation and identifier a row is, by turn.
+    Rows that lack either have none."""
+    whole = F.col("conv_id").isNotNull() & F.col("call_id").isNotNull()
+    rest = [c for c in df.columns if c not in ("conv_id", "call_id", "turn")]
+    order = Window.partitionBy("conv_id", "call_id").orderBy("turn", *rest)
+    return df.where(whole).withColumn("nth", F.row_number().over(order)).union(
+        df.where(~whole).withColumn("nth", F.lit(None).cast("int")))
+
+
 def call_levels(calls: DataFrame) -> DataFrame:
-    """``conv_id``, ``call_id`` and ``level`` of each call: 0 if its arguments use no other call's
-    result, else one more than the highest level among the calls they use. Calls on a cycle, or
+    """``conv_id``, ``call_id``, ``nth`` and ``level`` of each call: 0 if its arguments use no other
+    call's result, else one more than the highest level among the calls they use. Of calls with the
+    same identifier the last one of an earlier turn is meant, or else the first. Calls on a cycle, or
     behind one, have none. There is a round per level, over the references that are still open."""
-    uses = calls.select("conv_id", "call_id", F.explode(F.array_distinct(
+    key = ["conv_id", "call_id", "nth"]
+    calls = calls.where("nth is not null")
+    uses = calls.select(*key, "turn", F.explode(F.array_distinct(
         F.regexp_extract_all("arguments", F.lit(REFERENCE), 1))).alias("used"))
-    known = calls.select("conv_id", F.col("call_id").alias("used"))
-    waiting = durable(uses.join(known, ["conv_id", "used"], "left_semi"))
-    ready = calls.select("conv_id", "call_id").join(waiting, ["conv_id", "call_id"], "left_anti")
+    # References stand before the calls of their own turn, so the last call before each is earlier.
+    both = uses.select("conv_id", "used", "turn", F.lit(0).alias("kind"), "call_id", "nth",
+                       F.lit(None).cast("int").alias("made")).union(
+        calls.join(uses.select("conv_id", F.col("used").alias("call_id")).distinct(),
+                   ["conv_id", "call_id"], "left_semi").select(
+            "conv_id", "call_id", "turn", F.lit(1), F.lit(None), F.lit(None), "nth"))
+    same = Window.partitionBy("conv_id", "used")
+    so_far = same.orderBy("turn", "kind").rowsBetween(Window.unboundedPreceding, 0)
+    waiting = durable(both.select(*key, "used", "kind", F.coalesce(
+        F.max("made").over(so_far), F.min("made").over(same)).alias("used_nth"))
+        .where("kind = 0 and used_nth is not null").drop("kind"))
+    ready = calls.select(*key).join(waiting, key, "left_anti")
     done, level = ready.withColumn("level", F.lit(0)), 0
     open_now = waiting.count()
     while open_now:
         level += 1
-        left = durable(waiting.join(ready.withColumnRenamed("call_id", "used"), ["conv_id", "used"],
-                                    "left_anti"))
-        ready = durable(waiting.select("conv_id", "call_id").distinct().join(
-            left, ["conv_id", "call_id"], "left_anti"))
+        left = durable(waiting.join(
+            ready.withColumnsRenamed({"call_id": "used", "nth": "used_nth"}),
+            ["conv_id", "used", "used_nth"], "left_anti").select(waiting.columns))
+        ready = durable(waiting.select(*key).distinct().join(left, key, "left_anti"))
         done = done.union(ready.withColumn("level", F.lit(level)))
         waiting, before = left, open_now
         open_now = left.count()
@@ -86,31 +108,33 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, tools: dict[str, dict]
     Returns a row per call, and one per result without a call: ``conv_id``, ``call_id``, ``level``,
     ``turn``, ``status``, ``error``, ``call_message`` and ``result_message``. Sorted by ``level``, ``turn``
     and ``call_id``, every call stands behind those whose results its arguments use. ``status`` is
-    ``linked``; or what is wrong first, in this order: ``no_call``, ``unknown_tool``,
-    ``invalid_arguments`` (``error`` says where), ``cycle``, ``no_result``. Messages are canonical JSON; a
+    ``linked``; or what is wrong first, in this order: ``no_identifier`` (no conversation or no
+    identifier, so nothing to link by), ``no_call``, ``unknown_tool``, ``invalid_arguments`` (``error`` says where), ``cycle``, ``no_result``. Messages are canonical JSON; a
     call whose arguments are not a JSON value has none.
 
-    Where an identifier occurs again in a conversation the earliest row counts. Rows without a
-    conversation or an identifier can't be linked and are left out."""
-    first = lambda df, *rest: df.where("conv_id is not null and call_id is not null").groupBy(
-        "conv_id", "call_id").agg(F.min(F.struct("turn", *rest)).alias("r")).select(
-        "conv_id", "call_id", "r.*")
-    asked = durable(first(calls, "name", "arguments"))
-    answers = first(results, "content").withColumnRenamed("turn", "answered")
-    joined = asked.withColumn("called", F.lit(True)).join(
-        call_levels(asked), ["conv_id", "call_id"], "left").join(
-        answers.withColumn("returned", F.lit(True)), ["conv_id", "call_id"], "full")
+    Where an identifier occurs again in a conversation, its first call by turn belongs to its first
+    result, the second to the second, and so on. No row is left out."""
+    key = ["conv_id", "call_id", "nth"]
+    asked = durable(_numbered(calls.select("conv_id", "call_id", "turn", "name", "arguments")))
+    answers = _numbered(results.select("conv_id", "call_id", "turn", "content")).withColumnRenamed(
+        "turn", "answered")
+    joined = asked.withColumn("called", F.lit(True)).join(call_levels(asked), key, "left").join(
+        answers.withColumn("returned", F.lit(True)), key, "full").withColumn(
+        "conv_id", F.col("conv_id").cast("string"))  # pandas would round numbers beside nulls
 
     def judge(row) -> tuple[str, str | None, str | None]:
         if row.called is not True:
-            return "no_call", None, None
+            return ("no_call" if row.identified else "no_identifier"), None, None
         try:
             arguments = json.loads(row.arguments or "")
             message = canonical({"role": "assistant", "tool_calls": [{
                 "id": row.call_id, "type": "function",
                 "function": {"name": row.tool, "arguments": arguments}}]})
         except ValueError:
-            return "invalid_arguments", "arguments: not JSON", None
+            return ("invalid_arguments" if row.identified else "no_identifier",
+                    "arguments: not JSON", None)
+        if not row.identified:
+            return "no_identifier", None, message
         if row.tool not in tools:
             return "unknown_tool", None, message
         if error := schema_error(arguments, tools[row.tool]):
@@ -121,6 +145,7 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, tools: dict[str, dict]
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
+            batch["identified"] = batch["conv_id"].notna() & batch["call_id"].notna()
             rows = batch.rename(columns={"name": "tool"}).itertuples(index=False)
             found = [judge(r) for r in rows]
             out = batch[["conv_id", "call_id", "level"]].copy()
@@ -132,6 +157,7 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, tools: dict[str, dict]
                 for i, c, r in zip(batch["call_id"], batch["content"], batch["returned"])]
             yield out
 
-    return joined.mapInPandas(write, "conv_id long, call_id string, level int, turn long, "
+    return joined.mapInPandas(write, "conv_id string, call_id string, level int, turn long, "
                               "status string, error string, call_message string, "
-                              "result_message string")
+                              "result_message string").withColumn(
+        "conv_id", F.col("conv_id").cast("long"))

@@ -172,11 +172,29 @@ def test_tool_calls_are_linked_checked_and_ordered(spark):
     got = {r["call_id"]: r for r in link_tool_calls(calls, results, tools).collect()}
     assert {k: r["status"] for k, r in got.items()} == {
         "a": "linked", "b": "linked", "c": "invalid_arguments", "d": "invalid_arguments",
-        "e": "unknown_tool", "p": "cycle", "q": "cycle", "r": "no_result", "z": "no_call"}
+        "e": "unknown_tool", "p": "cycle", "q": "cycle", "r": "no_result", "z": "no_call",
+        None: "no_identifier"}
     assert got["b"]["level"] == 0 and got["a"]["level"] == 1
     assert got["a"]["result_message"] == '{"content":"ü","role":"tool","tool_call_id":"a"}'
 
 
+def test_repeated_identifiers_are_linked_in_turn(spark):
+    # Made-up calls of a log that numbers them anew in each turn.
+    tools = {"f": {"type": "object"}}
+    calls = spark.createDataFrame(
+        [(1, 1, "call_0", "f", "{}"), (1, 3, "call_0", "f", '{"x":{"$result":"call_0"}}'),
+         (1, 5, "call_0", "f", "{}")],
+        "conv_id long, turn long, call_id string, name string, arguments string")
+    results = spark.createDataFrame([(1, 2, "call_0", "one"), (1, 4, "call_0", "two"),
+                                     (None, 4, "call_0", "lost")],
+                                    "conv_id long, turn long, call_id string, content string")
+    got = link_tool_calls(calls, results, tools).collect()
+    assert sorted((r["turn"], r["status"], r["level"], json.loads(r["result_message"] or "{}").get(
+        "content")) for r in got if r["conv_id"]) == [
+        (1, "linked", 0, "one"), (3, "linked", 1, "two"), (5, "no_result", 0, None)]
+    assert [r["status"] for r in got if r["conv_id"] is None] == ["no_identifier"]
+
+
 def test_language_model_beats_frequencies_on_held_out_texts(spark):
     # Two made-up languages: what came before tells which words can follow.
     rows = [(i, " ".join(("ab"[i % 2]) + w for w in t.split())) for i, t in enumerate(texts(400))]
