@@ -50,7 +50,7 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """The toxicity of every document. A third of the labels, by a hash of the id, is kept from
     training so that ``held_out`` rows tell the accuracy."""
     docs, held = read_table(spark, folder, "documents"), _fold(3)
-    model = learn(docs, read_table(spark, folder, "labels").where(held != 1))
+    model = learn(docs, read_table(spark, folder, "labels").where(held != 1), thresholds=False)
     return with_toxicity(docs.select("doc_id", "text"), model).select(
         "doc_id", F.coalesce(held == 1, F.lit(False)).alias("held_out"), "score",
         (F.col("score") >= DEFAULT_THRESHOLD).cast("int").alias("predicted"))

@@ -34,6 +34,7 @@ LEAST_STEPS = 600
 DEFAULT_THRESHOLD = 0.7
 # A language needs this many toxic and this many clean calibration rows for its own threshold.
 CALIBRATION_ROWS = 20
+SCORE_BINS = 1000
 # Words whose pieces a task remembers before it starts afresh.
 REMEMBERED_WORDS = 200_000
 _MARKS = string.punctuation + "«»„“”‚‘’…–—¡¿"
@@ -201,29 +202,29 @@ def train(texts: list[bytes | None], labels: list[int], seed: int = 7,
     return model
 
 
-def calibrate(scores: np.ndarray, labels: np.ndarray, langs: list[str | None]) -> dict[str, float]:
-    """For each language the threshold with the best F1 on the given scores, the middle of the gap
-    where several are equally good. Languages with too few rows of a class have none."""
+def calibrate(counts: dict[str, np.ndarray]) -> dict[str, float]:
+    """For each language the threshold with the best F1, the middle of the gap where several are
+    equally good. ``counts`` has a language's clean and toxic texts by score, in ``SCORE_BINS`` equal
+    steps. Languages with too few rows of a class have none."""
     out = {}
-    for lang in sorted({x for x in langs if x is not None}):
-        mine = np.array([x == lang for x in langs])
-        s, y = scores[mine], labels[mine]
-        if min(np.sum(y == 1), np.sum(y == 0)) < CALIBRATION_ROWS:
+    for lang, n in counts.items():
+        if n.sum(axis=1).min() < CALIBRATION_ROWS:
             continue
-        order = np.argsort(-s, kind="stable")
-        s, hits = s[order], np.cumsum(y[order])
-        f1 = 2 * hits / (np.arange(len(s)) + 1 + hits[-1])
-        f1[:-1][s[:-1] == s[1:]] = 0  # equal scores stand or fall together
-        cut = int(f1.argmax())
-        below = s[cut + 1] if cut + 1 < len(s) else 0.0
-        out[lang] = float((s[cut] + below) / 2)
+        rejected = n[:, ::-1].cumsum(axis=1)[:, ::-1]  # from each step upwards
+        f1 = 2 * rejected[1] / (rejected.sum(axis=0) + n[1].sum())
+        high = low = int(np.flatnonzero(f1 == f1.max())[-1])
+        while low and f1[low - 1] == f1[high]:
+            low -= 1
+        out[lang] = (low + high) / 2 / SCORE_BINS
     return out
 
 
-def learn(docs: DataFrame, labels: DataFrame, per_class: int = SAMPLE_PER_CLASS) -> ToxicityModel:
+def learn(docs: DataFrame, labels: DataFrame, per_class: int = SAMPLE_PER_CLASS,
+          thresholds: bool = True) -> ToxicityModel:
     """Train on documents (``doc_id``, ``text``, ``lang``) that ``labels`` (``doc_id``, ``toxic``)
     marks 0 or 1, at most about ``per_class`` of each class, chosen by a hash of the id. A fifth of
-    them is set aside to calibrate the languages' thresholds. Rows without an id or a
+    them is set aside. With ``thresholds``, all labelled documents that training did not take are scored
+    to choose the languages' thresholds. Rows without an id or a
     label are not used; of differing labels for one id the higher counts."""
     known = (labels.where("doc_id is not null and toxic in (0, 1)").groupBy("doc_id")
              .agg(F.max("toxic").cast("int").alias("toxic")))
@@ -239,9 +240,16 @@ def learn(docs: DataFrame, labels: DataFrame, per_class: int = SAMPLE_PER_CLASS)
     aside = np.array([crc32(b"calibrate %d" % i) % 5 == 0 for i, _ in rows], bool)
     prior = n.get(1, 0) / max(sum(n.values()), 1)
     model = train([t for t, a in zip(texts, aside) if not a], y[~aside], prior=prior)
-    held = [words(t) for t, a in zip(texts, aside) if a]
-    model.thresholds = calibrate(model.scores(Lexicon(), held), y[aside],
-                                 [r["lang"] for (_, r), a in zip(rows, aside) if a])
+    if thresholds:
+        fifth = F.crc32(F.concat(F.lit("calibrate "), F.col("doc_id").cast("string"))) % 5 == 0
+        rest = docs.select("doc_id", "text", "lang").where("lang is not null").join(
+            known.where((place >= share) | fifth), "doc_id")
+        step = F.least(F.floor(F.col("score") * SCORE_BINS), F.lit(SCORE_BINS - 1)).cast("int")
+        counts: dict[str, np.ndarray] = {}
+        for r in with_toxicity(rest, model).groupBy("lang", "toxic", step.alias("step")).count().collect():
+            counts.setdefault(r["lang"], np.zeros((2, SCORE_BINS), np.int64))[
+                r["toxic"], r["step"]] = r["count"]
+        model.thresholds = calibrate(counts)
     return model
 
 

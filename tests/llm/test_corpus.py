@@ -68,6 +68,14 @@ def test_toxicity_finds_held_out_words_in_context(spark):
     assert ((scores >= 0) & (scores <= 1)).all()
 
 
+def test_thresholds_come_from_all_labels(spark):
+    rows = [(i, t + " vile" if i % 3 == 0 else t, "de" if i % 10 < 2 else "en", int(i % 3 == 0))
+            for i, t in enumerate(texts(900))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, toxic int")
+    model = learn(docs.drop("toxic"), docs.select("doc_id", "toxic"), per_class=100)
+    assert set(model.thresholds) == {"de", "en"}
+
+
 def test_token_files_hold_what_the_tokenizer_says(spark):
     marked = "it's 3<|endoftext|>x y \x1c z it's. Don't, é. a.b?! 3.5% x's;: <|endoftext|>."
     rows = list(enumerate(ODD_TEXTS + texts(50) + [marked])) + [
