@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 from tarmac.llm.host_reputation import Rule, judge_urls
 from tarmac.llm.leak_filter import mark_leaks
 from tarmac.llm.maxent_lm import score_texts
+from tarmac.llm.packing import pack
 from tarmac.llm.shard_table import with_shard
 from tarmac.llm.simhash_links import simhash_groups
 from tarmac.llm.source_mix import mix
+from tarmac.llm.target_sample import rank_by_target
 from tarmac.llm.token_files import read_token_files, write_token_files
 from tarmac.llm.toxicity import DEFAULT_THRESHOLD, learn, with_toxicity
 from tarmac.llm.vector_links import vector_groups
@@ -24,9 +26,9 @@ URL_RULES = [Rule("allow", "org", "/"), Rule("block", "example.org", "/es/"),
 SHARDS = [f"shard-{i:03d}" for i in range(64)]
 
 
-def tokenizer_file() -> str:
-    """The word-level vocabulary in the folder that TOKENIZER_DIR names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+def tokenizer_file(name: str = "word_bpe_49k.json") -> str:
+    """A vocabulary, the word-level one by default, in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def _fold(folds: int) -> Column:
@@ -106,3 +108,15 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     return score_texts(docs.select("doc_id", "text"), held != 0).select(
         "doc_id", F.coalesce(held == 0, F.lit(False)).alias("held_out"), "n_tokens", "n_known",
         "train_tokens", "base_score", "score")
+
+
+def target_sample(spark: SparkSession, folder: str) -> DataFrame:
+    """The rank of every document in a sample that resembles the benchmark's texts."""
+    return rank_by_target(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark")
+                          ).select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each piece of every document lies in the training sequences, with a checksum of its ids."""
+    return pack(read_table(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.json")).select(
+        "doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")

@@ -1,9 +1,12 @@
-"""Words and batches: what the text operators share."""
+"""Words, batches, names and stored steps: what the corpus operators share."""
 
 from __future__ import annotations
 
 import pyarrow as pa
 import pyarrow.compute
+from pyspark.sql import DataFrame
+
+from tarmac.sources.tables import scratch_path
 
 
 def words(text: bytes | None) -> list[bytes]:
@@ -30,3 +33,19 @@ def slices(batch: pa.RecordBatch, name: str, most_bytes: int = 8 << 20):
         size += n or 0
     if start < batch.num_rows:
         yield batch.slice(start)
+
+
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, with underscores behind it until ``df`` has no column of that name."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` written to the shared working folder and read again: computed once, and safe from the
+    loss of the tasks that made it."""
+    path = scratch_path(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
