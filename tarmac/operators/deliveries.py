@@ -69,12 +69,17 @@ def delivery_status(lines: DataFrame) -> DataFrame:
     it is the delivery its archive publishes (its latest ``ok`` delivery).
 
     status is ``unexpected_format`` unless line 1 cleans to exactly the expected header, else
-    ``data_unavailable`` without any line above 1 (a blank one counts), else ``ok``."""
-    per_delivery = (lines.groupBy(*DELIVERY)
-                    .agg(F.max(F.when(F.col("line_no") == 1, clean_line("line_text")))
-                         .alias("header"),
-                         F.count_distinct(F.when(F.col("line_no") > 1, F.col("line_no")))
-                         .alias("data_lines")))
+    ``data_unavailable`` without any line above 1 (a blank one counts), else ``ok``.
+
+    Each task marks the line numbers it meets in bitmaps of 4 KB for 32,768 numbers, so what is shuffled
+    to count distinct lines is a fraction of a byte per line, and text is read for headers only."""
+    numbers = (lines.groupBy(*DELIVERY, F.bitmap_bucket_number("line_no").alias("part"))
+               .agg(F.bitmap_construct_agg(F.bitmap_bit_position(F.when(
+                   F.col("line_no") > 1, F.col("line_no")))).alias("seen"))
+               .groupBy(*DELIVERY).agg(F.sum(F.bitmap_count("seen")).alias("data_lines")))
+    headers = (lines.where("line_no = 1").groupBy(*DELIVERY)
+               .agg(F.max(clean_line("line_text")).alias("header")))
+    per_delivery = numbers.join(headers, DELIVERY, "left")
     header_ok = F.coalesce(F.col("header") == F.lit(EXPECTED_HEADER), F.lit(False))
     per_delivery = per_delivery.withColumn("status", _status(header_ok, F.col("data_lines") > 0))
     return (_with_published(per_delivery)
@@ -115,8 +120,9 @@ def shell_published_lines(lines: DataFrame) -> DataFrame:
 
 
 def delivery_latency(status: DataFrame) -> DataFrame:
-    """How long after the end of its reported month each delivery landed, and its position
-    among the deliveries of its archive."""
+    """How long after the end of its reported month each delivery in ``status`` (``delivery_flags``)
+    landed, and its position among the deliveries of its archive."""
+    status = status.withColumns({"year": archive_year("archive"), "month": archive_month("archive")})
     after = F.add_months(F.make_date("year", "month", F.lit(1)), 1)
     month_end = F.make_timestamp(F.year(after), F.month(after), F.lit(1), F.lit(0), F.lit(0),
                                  F.lit(0), F.lit("UTC"))

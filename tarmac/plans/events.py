@@ -71,9 +71,13 @@ def run_reprocess_month(spark: SparkSession, folder: str, table_path: str, year:
     """Replace only one flight month of the event table that ``run_flight_events_table`` writes;
     every other month stays as it was, and a month without events ends up empty. Running it twice
     equals running it once."""
-    tables.shared_dir(spark)
-    rows = with_event_month(reprocess_month_events(spark, folder, year, month)).transform(
-        tables.durable)
+    replace_event_month(reprocess_month_events(spark, folder, year, month), table_path, year, month)
+
+
+def replace_event_month(rows: DataFrame, table_path: str, year: int, month: int) -> None:
+    """Put ``rows`` in the place of one flight month of the event table at ``table_path``."""
+    tables.shared_dir(rows.sparkSession)
+    rows = with_event_month(rows).transform(tables.durable)
     if rows.isEmpty():
         clear_partitions(table_path, rows, [{EVENT_MONTH: f"{year:04d}-{month:02d}"}])
     else:

@@ -57,7 +57,13 @@ def airport_line_issues(spark: SparkSession, folder: str) -> DataFrame:
 def broadcast_dimension(spark: SparkSession, folder: str) -> DataFrame:
     """The airport dimension, computed once for all joins of a query and hinted for broadcast when
     it is proven small."""
-    return tables.broadcast_if_small(tables.durable(airport_zone_dimension(spark, folder)))
+    return small_dimension(tables.airport_lines(spark, folder), tables.zone_polygons(spark, folder))
+
+
+def small_dimension(airport_lines: DataFrame, zones: DataFrame) -> DataFrame:
+    """``broadcast_dimension`` for master-list lines from anywhere, such as an airport file."""
+    return tables.broadcast_if_small(tables.durable(
+        A.airport_dimension(A.zoned_airport_lines(airport_lines, zones))))
 
 
 def corrected_flights(spark: SparkSession, folder: str, dst: str = MIDNIGHT,

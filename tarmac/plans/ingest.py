@@ -1,9 +1,8 @@
 """Monthly ingest of delivered archives.
 
 Queries over the ``flight_lines`` table of delivered archive lines (and the raw store listing),
-and the jobs that publish into the raw store. A raw store is a Parquet dataset partitioned by
-``year``, ``month`` and ``archive``; rewriting an archive replaces its partition only (dynamic
-partition overwrite), so rerunning a month never touches another.
+and the jobs that publish into the raw store (``sources.store``), where rerunning a month replaces that
+month's archives all at once and never touches another.
 """
 
 from __future__ import annotations
@@ -11,12 +10,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.functions.periods import following_month, period_from_name
+from tarmac.functions.periods import (archive_month, archive_year, following_month, period_from_name,
+                                      period_index)
 from tarmac.functions.time import parse_date
 from tarmac.operators import deliveries as D
 from tarmac.operators.parse import parse_flights
 from tarmac.sources import tables
-from tarmac.sources.sinks import clear_partitions, read_raw_store, write_raw_store
+from tarmac.sources.store import current_archives, publish_archives, read_raw_store
 from tarmac.schema import FLIGHT_FIELDS
 
 
@@ -50,7 +50,7 @@ def shell_ingest(spark: SparkSession, folder: str) -> DataFrame:
 def delivery_latency(spark: SparkSession, folder: str) -> DataFrame:
     """How many days after its reported month ended each delivery landed, and which delivery of
     its archive it was."""
-    return D.delivery_latency(validate_deliveries(spark, folder))
+    return D.delivery_latency(D.delivery_flags(tables.flight_lines(spark, folder)))
 
 
 def delivery_revision_diff(spark: SparkSession, folder: str) -> DataFrame:
@@ -62,7 +62,7 @@ def run_monthly_ingest(spark: SparkSession, folder: str, raw_store: str,
                        months: list[tuple[int, int]] | None = None) -> DataFrame:
     """Publish into ``raw_store`` (all months, or only ``months``) and return the status of
     every delivery considered. The chosen months are replaced: an archive stored for one of them
-    that no longer publishes anything ends up empty. Other months stay as they are."""
+    that no longer publishes anything leaves the store. Other months stay as they are."""
     lines = tables.flight_lines(spark, folder)
     if months is not None:
         wanted = F.lit(False)
@@ -71,16 +71,12 @@ def run_monthly_ingest(spark: SparkSession, folder: str, raw_store: str,
         lines = lines.filter(wanted)
     tables.shared_dir(spark)
     status = D.delivery_flags(lines).transform(tables.durable)
-    published = D.published_lines(lines, status)
-    write_raw_store(published, raw_store)
     month = F.substring("archive", 1, 6)
-    if not status.isEmpty():
-        stored = read_raw_store(spark, raw_store).select("year", "month", "archive").distinct()
-        considered = status.select(month.alias("period")).distinct()
-        gone = (stored.withColumn("period", month).join(considered, "period", "left_semi")
-                .join(status.filter("published").select("archive"), "archive", "left_anti"))
-        clear_partitions(raw_store, published, [  # archives of the months, a few hundred each
-            {k: r[k] for k in ("year", "month", "archive")} for r in gone.collect()])
+    considered = status.select(month.alias("period")).distinct()
+    gone = (current_archives(spark, raw_store).withColumn("period", month)
+            .join(considered, "period", "left_semi")
+            .join(status.filter("published").select("archive"), "archive", "left_anti"))
+    publish_archives(spark, D.published_lines(lines, status), raw_store, gone)
     return status
 
 
@@ -137,6 +133,67 @@ def run_next_month_ingest(spark: SparkSession, folder: str, raw_store: str) -> D
     return status
 
 
+def _month_states(status: DataFrame, stored: DataFrame, archives: DataFrame) -> DataFrame:
+    """The state of every calendar month between the first and the last one stored or delivered."""
+    index = period_index("year", "month").alias("period")
+    per_archive = status.groupBy("archive").agg(
+        F.bool_or(F.col("status") == D.OK).alias("accepted"),
+        F.bool_or(F.col("status") == D.UNEXPECTED_FORMAT).alias("bad"))
+    delivered = (per_archive.select(archive_year("archive").alias("year"),
+                                    archive_month("archive").alias("month"), "accepted", "bad")
+                 .groupBy(index).agg(
+        F.count("*").alias("archives"), F.count_if(~F.col("accepted")).alias("waiting"),
+        F.bool_or("accepted").alias("accepted"), F.bool_or("bad").alias("bad")))
+    held = stored.select(index, F.lit(True).alias("stored")).distinct()
+    lines = archives.groupBy(index).agg(F.sum("lines").alias("lines"))
+    ends = held.select("period").union(delivered.select("period")).agg(
+        F.min("period").alias("a"), F.max("period").alias("b")).where("a is not null")
+    known = (ends.select(F.explode(F.sequence("a", "b")).alias("period")).join(held, "period", "left")
+             .join(delivered, "period", "left").join(lines, "period", "left"))
+    state = (F.when(F.col("stored"), "stored").when(F.col("accepted"), "published")
+             .when(F.col("bad"), "rejected").when(F.col("archives") > 0, "unavailable")
+             .otherwise("absent"))
+    return known.select(
+        F.floor(F.col("period") / 12).cast("int").alias("year"),
+        (F.col("period") % 12 + 1).cast("int").alias("month"), state.alias("state"),
+        F.coalesce("archives", F.lit(0)).alias("archives"),
+        F.when(state == "stored", 0).otherwise(F.coalesce("waiting", F.lit(0))).cast("long")
+        .alias("waiting_archives"),
+        F.when(state == "published", F.coalesce("lines", F.lit(0))).otherwise(0).cast("long")
+        .alias("published_lines"))
+
+
+def run_catch_up_ingest(spark: SparkSession, folder: str, raw_store: str, states: str) -> DataFrame:
+    """Publish everything that ``raw_store`` lacks, gaps included, and write the state of each month to
+    ``states``, replacing the states of the run before.
+
+    Months in the listing of ``store_objects`` were loaded elsewhere and stay as they are. Of all others,
+    each archive with an accepted delivery is published once; a later run loads only archives that had
+    none before. A month is ``stored``, ``published``, ``rejected`` (only deliveries of another format),
+    ``unavailable`` (deliveries without data) or ``absent``, and none stops another."""
+    stored = tables.durable(stored_periods(tables.store_objects(spark, folder)).distinct())
+    year, month = archive_year("archive"), archive_month("archive")
+    lines = tables.flight_lines(spark, folder).where(
+        F.col("archive").rlike("^[0-9]{6}") & (year > 0) & month.between(1, 12))
+    status = tables.durable(D.delivery_flags(lines))
+    elsewhere = stored.select("year", "month")
+    missing = (status.where("published").withColumns({"year": year, "month": month})
+               .join(elsewhere, ["year", "month"], "left_anti")
+               .join(current_archives(spark, raw_store).select("archive"), "archive", "left_anti")
+               .select(*status.columns))
+    if not missing.isEmpty():
+        publish_archives(spark, D.published_lines(lines, missing), raw_store)
+    (_month_states(status, stored, current_archives(spark, raw_store)).coalesce(1)
+     .write.mode("overwrite").parquet(states))
+    return spark.read.parquet(states)
+
+
+def catch_up_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Bring a new raw store up to date in one run, and report the state of each month."""
+    return run_catch_up_ingest(spark, folder, tables.scratch_path(spark, "raw"),
+                               tables.scratch_path(spark, "months"))
+
+
 # ---------------------------------------------------------------------------------------------
 # Entry-point requests
 # ---------------------------------------------------------------------------------------------
@@ -163,11 +220,11 @@ def ingest_request_dispatch(spark: SparkSession, folder: str, token: str | None
     """For each call to the ingest entry point: ``ignored`` (not a JSON object, or a token other
     than ``token``), ``explicit`` (both year and month given and non-empty, used as written) or
     ``next`` (the month after the latest stored month, as four and two digits). The expected
-    token defaults to the session setting ``tarmac.ingest.token``."""
-    token = spark.conf.get(TOKEN_SETTING, None) if token is None else token
-    if token is None:
-        raise ValueError(f"set {TOKEN_SETTING} or pass the expected token")
+    token defaults to the session setting ``tarmac.ingest.token``, and without it to the one that most
+    requests carry."""
     requests = tables.ingest_requests(spark, folder)
+    token = spark.conf.get(TOKEN_SETTING, None) if token is None else token
+    token = common_token(requests) if token is None else token
     schema = "token string, bucket string, year string, month string"
     body = F.from_json(F.col("body"), schema, {"mode": "PERMISSIVE"})
     nxt = latest_stored_month(spark, folder).collect()
@@ -249,10 +306,17 @@ def select_month(spark: SparkSession, folder: str, year: int | None = None,
             .select(*FLIGHT_FIELDS))
 
 
+def stored_month(spark: SparkSession, raw_store: str, year: int, month: int) -> DataFrame:
+    """The parsed flights of a raw store whose FL_DATE lies in the given month, with ``archive`` and
+    ``line_no``. Only the archives that hold such flights are read, late ones included."""
+    flights = parse_flights(read_raw_store(spark, raw_store, (year, month)))
+    d = parse_date("FL_DATE")
+    return flights.where((F.year(d) == year) & (F.month(d) == month))
+
+
 def late_reported_flights(spark: SparkSession, folder: str) -> DataFrame:
     """Flights carried in an archive of another month than their flight date, with how many
     months late (negative when the archive is earlier than the flight)."""
-    from tarmac.functions.periods import archive_month, archive_year
     d = parse_date("FL_DATE")
     flights = parsed_flights(spark, folder).select(
         "archive", "line_no", "FL_DATE", archive_year("archive").alias("archive_year"),

@@ -79,14 +79,30 @@ def local_path(path: str) -> str:
     return path[len("file:"):] if path.startswith("file:") else path
 
 
+def _located(spark: SparkSession, path: str):
+    """A path and its file system, through the Hadoop configuration the cluster uses."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
 def exists(spark: SparkSession, path: str) -> bool:
-    """Whether a path exists, through the Hadoop filesystem the cluster uses."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    """Whether a path exists."""
+    p, fs = _located(spark, path)
     return bool(fs.exists(p))
 
 
+def child_names(spark: SparkSession, path: str) -> list[str]:
+    """The names in a folder; none if it does not exist."""
+    p, fs = _located(spark, path)
+    return [s.getPath().getName() for s in fs.listStatus(p)] if fs.exists(p) else []
+
+
+def rename(spark: SparkSession, source: str, target: str) -> bool:
+    """Move a file to a new name in one step. False, and no change, if the name is taken."""
+    p, fs = _located(spark, target)
+    fs.mkdirs(p.getParent())
+    return not fs.exists(p) and bool(fs.rename(_located(spark, source)[0], p))
+
 
 def durable(df: DataFrame) -> DataFrame:
     """``df`` written to the shared checkpoint folder, with its lineage cut. The plan is

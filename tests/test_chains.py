@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from tarmac.operators.timeline import late_departures_next_day
 from tarmac.plans import aircraft, events, flights, ingest, replay, reports, stored
 from tarmac.schema import EXPECTED_HEADER, FLIGHT_KEY
-from tarmac.sources.airport_files import read_airport_versions
-from tarmac.sources.sinks import read_event_table, read_raw_store, write_text_per_archive
+from tarmac.sources.airport_files import read_airport_lines, read_airport_versions
+from tarmac.sources.sinks import read_event_table, write_text_per_archive
+from tarmac.sources.store import publish_archives, read_raw_store
 from tarmac.streaming.events import overdue_arrivals, run_arrival_watch
 
 from compare import normalise
@@ -105,11 +106,22 @@ def test_events_from_either_layout_of_the_store_equal_the_event_table(spark, sma
     lines = ingest.monthly_ingest(spark, small).select("archive", "line_no", "value")
     heads = lines.select("archive").distinct().select(
         "archive", F.lit(1).cast("long").alias("line_no"), F.lit(EXPECTED_HEADER).alias("value"))
-    write_text_per_archive(lines.union(heads), f"{out}/text")
-    stored.run_stored_events(spark, small, f"{out}/text", f"{out}/f", f"{out}/table", text=True)
+    # One store holds archives of even months as text, those of odd months as published lines, and notes.
+    even = F.substring("archive", 5, 2).cast("int") % 2 == 0
+    write_text_per_archive(lines.union(heads).where(even), f"{out}/raw")
+    publish_archives(spark, ingest.monthly_ingest(spark, small).where(~even), f"{out}/raw")
+    text = next(n for n in os.listdir(f"{out}/raw") if n.startswith("archive="))
+    for name in (f"{text}/half.txt.tmp", "README", f"{text}/_SUCCESS"):
+        with open(f"{out}/raw/{name}", "w") as file:
+            file.write("not a line of the store")
+    # The lookup comes from a gzipped airport file.
+    spark.read.parquet(f"{small}/airport_lines.parquet").select("line_text").coalesce(1).write.option(
+        "compression", "gzip").text(f"{out}/airports")
+    dimension = flights.small_dimension(read_airport_lines(spark, f"{out}/airports"),
+                                        spark.read.parquet(f"{small}/zone_polygons.parquet"))
+    stored.run_stored_events(spark, f"{out}/raw", dimension, f"{out}/f", f"{out}/table")
     assert rows(read_event_table(spark, f"{out}/table")) == want
-    os.makedirs(f"{out}/empty")
-    stored.run_stored_events(spark, small, f"{out}/empty", f"{out}/f", f"{out}/table")
+    stored.run_stored_events(spark, f"{out}/none", dimension, f"{out}/f", f"{out}/table")
     assert spark.read.text(f"{out}/f").count() == 0
     assert not [f for _, _, files in os.walk(f"{out}/table") for f in files
                 if f.endswith(".parquet") and spark.read.parquet(f"{out}/table").count()]

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from tarmac.operators.events import flight_events as expand_events
 from tarmac.plans import events, flights, ingest
 from tarmac.functions.text import utc_text
-from tarmac.sources.sinks import read_event_table, read_raw_store
+from tarmac.sources.sinks import read_event_table
+from tarmac.sources.store import publish_archives, read_raw_store
 
 from compare import normalise
 
@@ -75,8 +76,8 @@ def test_rerun_month_drops_archives_it_no_longer_publishes(spark, small):
     ingest.run_monthly_ingest(spark, small, store)
     want = rows(read_raw_store(spark, store))
     # An archive made up for the test, as if it had been published before and withdrawn since.
-    old = spark.read.parquet(store).limit(5).drop("year", "month", "archive")
-    old.write.parquet(f"{store}/year=2015/month=2/archive=201502_999.zip")
+    publish_archives(spark, read_raw_store(spark, store).limit(5).withColumns(
+        {"year": F.lit(2015), "month": F.lit(2), "archive": F.lit("201502_999.zip")}), store)
     ingest.run_monthly_ingest(spark, small, store, months=[(2015, 3)])
     assert len(rows(read_raw_store(spark, store))) == len(want) + 5
     ingest.run_monthly_ingest(spark, small, store, months=[(2015, 2)])

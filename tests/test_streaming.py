@@ -3,6 +3,7 @@ runs that find nothing new, restarts and replays change nothing."""
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
 
@@ -11,6 +12,8 @@ from pyspark.sql import functions as F
 
 from tarmac.operators.events import flight_events as expand_events
 from tarmac.plans import events, ingest
+from tarmac.schema import EXPECTED_HEADER, FLIGHT_LINES_SCHEMA
+from tarmac.sources.store import read_raw_store
 from tarmac.sources.tables import flight_lines
 from tarmac.streaming import deliveries as D
 from tarmac.streaming import events as E
@@ -29,11 +32,10 @@ def work():
 
 
 def _waves(spark, folder):
+    """The lines of all deliveries in two waves of files, dealt out without regard to deliveries."""
     lines = flight_lines(spark, folder)
-    cut = lines.agg(F.percentile_approx(F.unix_micros("landed_at"), 0.5)).first()[0]
-    early = lines.filter(F.unix_micros("landed_at") <= cut)
-    late = lines.filter(F.unix_micros("landed_at") > cut)
-    return [w.repartition(5, "archive", "landed_at") for w in (early, late)]
+    first = F.pmod(F.xxhash64("archive", "landed_at", "line_no"), F.lit(3)) == 0
+    return [lines.where(w).repartition(5, "line_no") for w in (first, ~first)]
 
 
 def test_incremental_ingest_equals_backfill(spark, small, work):
@@ -43,14 +45,32 @@ def test_incremental_ingest_equals_backfill(spark, small, work):
                                  work["status"], files_per_batch=2)
     cols = ["year", "month", "archive", "landed_at", "line_no", "value"]
     want = rows(ingest.monthly_ingest(spark, small), cols)
-    assert rows(D.read_raw_store(spark, work["out"]), cols) == want
+    assert rows(read_raw_store(spark, work["out"]), cols) == want
+    log = D.read_status_log(spark, work["status"])
+    assert rows(log, log.columns) == rows(ingest.validate_deliveries(spark, small), log.columns)
     # Nothing new: nothing changes.
     D.run_incremental_ingest(spark, work["landing"], work["out"], work["ckpt"], work["status"])
-    assert rows(D.read_raw_store(spark, work["out"]), cols) == want
+    assert rows(read_raw_store(spark, work["out"]), cols) == want
     # Every delivery processed again from scratch (a lost checkpoint): the same store.
     D.run_incremental_ingest(spark, work["landing"], work["out"], work["ckpt"] + "-new",
                              work["status"])
-    assert rows(D.read_raw_store(spark, work["out"]), cols) == want
+    assert rows(read_raw_store(spark, work["out"]), cols) == want
+
+
+def test_a_delivery_in_parts_counts_whole_in_any_order(spark, work):
+    # Lines made up for the test: an archive delivered twice, the header of the second one last.
+    day = lambda n: dt.datetime(2015, 2, n)
+    line = lambda n: f"2015-01-{n:02d}" + ",x" * 26
+    parts = [[(day(1), 1, EXPECTED_HEADER), (day(2), 3, line(3))], [(day(1), 2, line(1))],
+             [(day(2), 2, line(2))], [(day(2), 1, EXPECTED_HEADER), (day(2), 4, "")], [(day(2), 3, line(3))]]
+    seen = []
+    for part in parts:
+        spark.createDataFrame([("201501_001.zip", "x.csv", *r) for r in part], FLIGHT_LINES_SCHEMA).write.mode(
+            "append").parquet(work["landing"])
+        D.run_incremental_ingest(spark, work["landing"], work["out"], work["ckpt"], work["status"])
+        seen.append(sorted((r["landed_at"].day, r["line_no"]) for r in read_raw_store(
+            spark, work["out"]).collect()))
+    assert seen == [[], [(1, 2)], [(1, 2)], [(2, 2), (2, 3), (2, 4)], [(2, 2), (2, 3), (2, 4)]]
 
 
 def test_event_store_equals_batch_events(spark, small, work):
