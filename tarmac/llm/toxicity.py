@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from tarmac.llm.texts import column_bytes, slices, words
+from tarmac.llm.texts import column_bytes, free_name, slices, words
 
 BUCKETS = 1 << 18
 DIMENSIONS = 8
@@ -79,6 +79,12 @@ class Lexicon(dict):
         return ids, np.concatenate([[0], np.cumsum(lengths)[:-1]]).astype(np.int64)
 
 
+def packed(lexicon: Lexicon, text: list[bytes]) -> np.ndarray:
+    """The pieces of a text's words, one number for each word."""
+    rows = np.array([lexicon.rows[lexicon[w]] for w in text], np.int64).reshape(-1, 3)
+    return rows[:, 0] << 40 | rows[:, 1] << 20 | rows[:, 2]
+
+
 @dataclass
 class ToxicityModel:
     """Weights of the network, and the score from which each language rejects a text."""
@@ -135,15 +141,16 @@ def _start(rows: np.ndarray, docs: list[np.ndarray], y: np.ndarray,
                          output, -1.0)
 
 
-def train(texts: list[bytes | None], labels: list[int], seed: int = 7,
+def train(texts: list[np.ndarray], labels: list[int], seed: int = 7,
           prior: float | None = None) -> ToxicityModel:
-    """Fit the network. ``prior`` is the share of toxic texts where it will be used, if it differs
+    """Fit the network to ``packed`` texts. ``prior`` is the share of toxic texts where it will be used, if it differs
     from the sample's. Without texts of both classes every text scores ``prior`` (or the sample's
     share, or 0)."""
     rng, y = np.random.default_rng(seed), np.array(labels, int)
-    lexicon = Lexicon()
-    docs = [np.fromiter(map(lexicon.__getitem__, words(t)), np.int32) for t in texts]
-    rows = np.array(lexicon.rows, np.int32)
+    # Number 0 pads between texts and stands for words without letters.
+    known, ids = np.unique(np.concatenate([[0], *texts]).astype(np.int64), return_inverse=True)
+    docs = np.split(ids[1:].astype(np.int32), np.cumsum([len(t) for t in texts])[:-1]) if texts else []
+    rows = np.stack([known >> 40, known >> 20 & 0xFFFFF, known & 0xFFFFF], axis=1).astype(np.int32)
     share = float(y.mean()) if len(y) else 0.0
     prior = share if prior is None else prior
     logit = lambda p: float(np.log(p / (1 - p)))
@@ -233,10 +240,23 @@ def learn(docs: DataFrame, labels: DataFrame, per_class: int = SAMPLE_PER_CLASS,
     share = F.when(F.col("toxic") == 1, per_class / max(n.get(1, 0), 1)).otherwise(
         per_class / max(n.get(0, 0), 1))
     picked = known.where(place < share)  # about 2 * per_class rows, so they fit a broadcast
-    rows = docs.select("doc_id", "text", "lang").join(F.broadcast(picked), "doc_id").collect()
-    rows = sorted({r["doc_id"]: r for r in rows}.items())
-    texts = [r["text"].encode("utf-8", "replace") if r["text"] else None for _, r in rows]
-    y = np.array([r["toxic"] for _, r in rows], int)
+
+    def pack(batches):
+        lexicon = Lexicon()
+        for batch in batches:
+            for part in slices(batch, "text", 2 << 20):
+                found = [packed(lexicon, words(t)).tobytes() for t in column_bytes(part, "text")]
+                yield pa.RecordBatch.from_arrays(
+                    [part.column(0), part.column(1), pa.array(found, pa.binary())],
+                    names=["doc_id", "toxic", "words"])
+
+    # The driver gets a number per word of the sample, never the texts.
+    sample = (docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id")
+              .select("doc_id", "toxic", "text")
+              .mapInArrow(pack, "doc_id long, toxic int, words binary").toArrow())
+    rows = sorted({i: k for k, i in enumerate(sample.column("doc_id").to_pylist())}.items())
+    texts = [np.frombuffer(sample.column("words")[k].as_buffer(), np.int64) for _, k in rows]
+    y = sample.column("toxic").to_numpy()[np.array([k for _, k in rows], int)].astype(int)
     aside = np.array([crc32(b"calibrate %d" % i) % 5 == 0 for i, _ in rows], bool)
     prior = n.get(1, 0) / max(sum(n.values()), 1)
     model = train([t for t, a in zip(texts, aside) if not a], y[~aside], prior=prior)
@@ -256,7 +276,9 @@ def learn(docs: DataFrame, labels: DataFrame, per_class: int = SAMPLE_PER_CLASS,
 def with_toxicity(docs: DataFrame, model: ToxicityModel, name: str = "score",
                   text: str = "text") -> DataFrame:
     """``docs`` with a double column ``name``: the probability that the text is toxic. Every text
-    has one; a null text scores as an empty one. All other columns and rows stay as they are."""
+    has one; a null text scores as an empty one. All other columns and rows stay as they are, but for a
+    column that is called ``name`` already: it is replaced."""
+    docs = docs.drop(name)
     shared = docs.sparkSession.sparkContext.broadcast(model)
     schema = StructType([*docs.schema.fields, StructField(name, DoubleType())])
 
@@ -284,6 +306,6 @@ def threshold_column(model: ToxicityModel, lang: str = "lang"):
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """``docs`` without the documents whose score reaches their language's threshold."""
-    name = "_toxicity"
+    name = free_name(docs, "toxicity")
     return with_toxicity(docs, model, name).where(
         F.col(name) < threshold_column(model)).drop(name)
