@@ -12,6 +12,7 @@ from __future__ import annotations
 import os
 import random
 import re
+from array import array
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 
@@ -27,10 +28,14 @@ SEQUENCE_TOKENS = 1024
 END_ID = 2
 # Rests packed together, islands per block, packings per island, epochs and children in each.
 BLOCK_PIECES, ISLANDS, PACKINGS, EPOCHS, CHILDREN = 8192, 3, 4, 3, 30
+# An island rests until the next epoch after this many children without a shorter packing.
+PATIENCE = 8
 # Words whose ids a Python worker remembers before it starts afresh.
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 800_000
 # A byte-level tokenizer never joins a space, tab or line break with what stands before it.
 _WORDS = re.compile(rb"\s*\S+|\s+")
+# It always cuts between an ASCII letter or digit and these.
+MARKS = b".,;:!?%&*#"
 # White space beyond ASCII, which may join such a space.
 _WIDE_SPACES = re.compile(rb"\xc2[\x85\xa0]|\xe1\x9a\x80|\xe2\x80[\x80-\x8a\xa8\xa9\xaf]|\xe2\x81\x9f"
                           rb"|\xe3\x80\x80")
@@ -52,7 +57,7 @@ class ByteEncoder:
     def _ids(self, texts: list[bytes]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast([t.decode("utf-8", "replace") for t in texts],
                                                  add_special_tokens=False)
-        return [np.array(e.ids, "<u4").tobytes() for e in found]
+        return [array("I", e.ids).tobytes() for e in found]
 
     def encode(self, texts: list[bytes | None]) -> list[bytes]:
         """The ids of each text and the end id, as little-endian unsigned 32-bit integers."""
@@ -61,8 +66,12 @@ class ByteEncoder:
         split = [[] if w else _WORDS.findall(t or b"") for t, w in zip(texts, whole)]
         if len(self.known) > REMEMBERED_WORDS:
             self.known = {}
-        new = list(set().union(*split) - self.known.keys())
-        self.known.update(zip(new, self._ids(new)))
+        new = set().union(*split) - self.known.keys()
+        marked = {w: len(core) for w in new if (core := w.rstrip(MARKS)) != w and core[-1:].isalnum()}
+        plain = list(((new - marked.keys()) | {p for w, n in marked.items() for p in (w[:n], w[n:])})
+                     - self.known.keys())
+        self.known.update(zip(plain, self._ids(plain)))
+        self.known.update((w, self.known[w[:n]] + self.known[w[n:]]) for w, n in marked.items())
         return [(self._ids([t])[0] if w else b"".join(map(self.known.__getitem__, s))) + self.end
                 for t, s, w in zip(texts, split, whole)]
 
@@ -155,9 +164,10 @@ def fitness(packing: Packing) -> tuple[int, int]:
 def cross(one: Packing, other: Packing, capacity: int, rng: random.Random) -> Packing:
     """A child of two packings of the same documents: some of the full sequences of ``other``, those of
     ``one`` whose documents are then still free, and the displaced documents fitted anew. A few full
-    sequences are given up as well, so that the open ones have something to exchange with."""
+    sequences are given up as well, so that the open ones have something to exchange with; every other
+    child, about, changes by this alone."""
     left, child = _count(one), []
-    injected, lost = rng.uniform(0, 0.5), rng.uniform(0, 0.3)
+    injected, lost = rng.choice([0, rng.uniform(0, 0.2)]), rng.uniform(0, 0.15)
     full = [s for s in other if sum(s) == capacity and rng.random() < injected]
     for sequence in full + [s for s in one if sum(s) == capacity and rng.random() >= lost]:
         for i, s in enumerate(sequence):
@@ -173,11 +183,14 @@ def cross(one: Packing, other: Packing, capacity: int, rng: random.Random) -> Pa
 
 def evolve(packings: list[Packing], capacity: int, children: int, rng: random.Random) -> list[Packing]:
     """The best of ``packings`` and up to ``children`` descendants, as many as there were, best first. It
-    ends early with a packing that no other can beat."""
+    ends early with a packing that no other can beat, or when children bring no shorter one."""
     tokens = sum(map(sum, packings[0]))
     keep, packings = len(packings), sorted(packings, key=fitness, reverse=True)
+    shortest, since = len(packings[0]), 0
     for _ in range(children):
-        if len(packings[0]) * capacity - tokens < capacity:
+        since = since + 1 if len(packings[0]) == shortest else 0
+        shortest = len(packings[0])
+        if shortest * capacity - tokens < capacity or since > PATIENCE:
             break
         child = cross(packings[0] if rng.random() < 0.5 else rng.choice(packings), rng.choice(packings),
                       capacity, rng)
