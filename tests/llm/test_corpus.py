@@ -167,6 +167,39 @@ def test_leaks_are_found_around_a_hit(spark):
     assert got == {1: pytest.approx(12 / 15), 2: pytest.approx(14 / 15), 3: None}
 
 
+def test_leaks_equal_those_of_comparing_everything(spark):
+    rng = np.random.default_rng(6)
+    say = lambda n: [f"w{i}" for i in rng.integers(0, 300, n)]
+    items = [say(n) for n in rng.integers(15, 60, 30)]
+    rows = []
+    for i in range(300):
+        item = items[i % 30]
+        start = rng.integers(0, len(item) - 14)
+        copied = [w if rng.random() > 0.12 else "other" for w in item[start:start + rng.integers(15, 40)]]
+        rows.append((i, " ".join(say(rng.integers(0, 50)) + copied * (i % 3 > 0) + say(20))))
+
+    def repeats(words, item):
+        return any(sum(a == b for a, b in zip(words[at:at + 15], item[i:i + 15])) >= 12
+                   for at in range(len(words) - 14) for i in range(len(item) - 14))
+
+    want = {i for i, text in rows if repeats(text.split(), items[i % 30])}
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    tests = spark.createDataFrame([(" ".join(x), i) for i, x in enumerate(items)], "text string, item_id int")
+    got = {r["doc_id"] for r in mark_leaks(docs, tests).collect() if r["leaked"]}
+    # A few passages have no place where a mask fits between the substituted words.
+    assert got <= want and len(got) > 0.97 * len(want) > 150
+
+
+def test_short_items_leak_only_as_whole_documents(spark):
+    docs = spark.createDataFrame([(1, "Name the capital."), (2, "name the capital of x"), (None, "name THE capital"),
+                                  (3, "")], "doc_id long, text string").withColumn("leaked_id", F.lit(1))
+    tests = spark.createDataFrame([(None, "name the capital"), (4, ""), (5, None)],
+                                  "item_id long, text string")
+    assert sorted((r["doc_id"] or 0, r["leaked"]) for r in mark_leaks(docs, tests).collect()) == [
+        (0, True), (1, True), (2, False), (3, False)]
+    assert drop_leaks(docs, tests).columns == docs.columns and drop_leaks(docs, tests).count() == 2
+
+
 def test_tool_calls_are_linked_checked_and_ordered(spark):
     tools = {"f": {"type": "object", "required": ["x"], "properties": {"x": {"type": "integer"}}}}
     use = lambda i: json.dumps({"x": {"$result": i}})
@@ -232,6 +265,17 @@ def test_language_model_tells_rare_words_with_one_ending_apart(spark):
     assert got[1000] > got[1001] + 1 and got[1002] > got[1003] + 1
 
 
+def test_gibberish_scores_below_text(spark):
+    # Made-up texts of common words, of rare ones, and of letters without sense.
+    rows = list(enumerate(texts(300, size=20)))
+    rng = np.random.default_rng(7)
+    rows += [(1000, " ".join("".join(rng.choice(list("qxzjkv"), 7)) for _ in range(20))),
+             (1001, " ".join(f"w{i}" for i in range(20))), (1002, " ".join(f"w{i}" for i in range(900, 920)))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r["doc_id"]: r["score"] for r in score_texts(docs, F.col("doc_id") < 1000).collect()}
+    assert got[1000] < got[1002] - 20 and got[1002] < got[1001]
+
+
 def test_probabilities_of_all_words_sum_to_one():
     vocabulary = Vocabulary(np.array([0, 1, 2, 7, 10]), np.array([5.1, 3.1, 5, 12]))
     rng = np.random.default_rng(1)
