@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tarmac.llm.texts import free_name
 from tarmac.sources.tables import broadcast_if_small, durable
 
 WEIGHTS = (1.0, 2.0, 3.0)
@@ -112,12 +113,13 @@ def mixed(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS,
           most_copies: int = MOST_COPIES) -> DataFrame:
     """``docs`` as the mix takes them: each row as often as its copies say, rows with none left
     out. Texts without words weigh nothing and stay once. All columns stay."""
+    i, text, source, copies = (free_name(docs, n) for n in ("mix_id", "mix_hash", "mix_source", "copies"))
     plan = (mix(docs, weights, most_copies)
-            .groupBy(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"),
-                     F.col("source").alias("_from"))
-            .agg(F.max(F.when(F.col("size") > 0, F.col("copies")).otherwise(1)).alias("_copies")))
-    joined = docs.join(plan.where("_copies > 0"), F.col("doc_id").eqNullSafe(F.col("_id"))
-                       & (F.xxhash64("text") == F.col("_hash"))
-                       & F.col("source").eqNullSafe(F.col("_from")))
-    return joined.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(
-        *[docs[c] for c in docs.columns])
+            .groupBy(F.col("doc_id").alias(i), F.col("text_hash").alias(text),
+                     F.col("source").alias(source))
+            .agg(F.max(F.when(F.col("size") > 0, F.col("copies")).otherwise(1)).alias(copies)))
+    joined = docs.join(plan.where(F.col(copies) > 0), F.col("doc_id").eqNullSafe(F.col(i))
+                       & (F.xxhash64("text") == F.col(text))
+                       & F.col("source").eqNullSafe(F.col(source)))
+    return joined.select(*docs.columns, F.explode(F.sequence(F.lit(1), F.col(copies)))).select(
+        *docs.columns)
