@@ -23,7 +23,10 @@ WALL = "wall"
 def join_airports(flights: DataFrame, dim: DataFrame, on_missing: str = "fail") -> DataFrame:
     """Append the origin and destination ``lat, lon, zone`` of the dimension, matched on the
     sequence ids as text. An airport absent from the dimension fails the job by default, even
-    for a cancelled flight; ``on_missing="null"`` keeps the flight with nulls instead."""
+    for a cancelled flight; ``on_missing="null"`` keeps the flight with nulls instead, and ``"drop"``
+    leaves it out."""
+    if on_missing not in ("fail", "null", "drop"):
+        raise ValueError(f"on_missing is fail, null or drop, not {on_missing!r}")
     origin = dim.select(F.col("seq_id").alias("_o_seq"), F.col("lat").alias("DEP_AIRPORT_LAT"),
                         F.col("lon").alias("DEP_AIRPORT_LON"), F.col("zone").alias("DEP_AIRPORT_TZ"))
     dest = dim.select(F.col("seq_id").alias("_d_seq"), F.col("lat").alias("ARR_AIRPORT_LAT"),
@@ -31,8 +34,10 @@ def join_airports(flights: DataFrame, dim: DataFrame, on_missing: str = "fail")
     joined = (flights
               .join(origin, F.col("ORIGIN_AIRPORT_SEQ_ID") == F.col("_o_seq"), "left")
               .join(dest, F.col("DEST_AIRPORT_SEQ_ID") == F.col("_d_seq"), "left"))
+    absent = F.col("_o_seq").isNull() | F.col("_d_seq").isNull()
+    if on_missing == "drop":
+        joined = joined.where(~absent)
     if on_missing == "fail":
-        absent = F.col("_o_seq").isNull() | F.col("_d_seq").isNull()
         joined = joined.filter(F.when(absent, F.raise_error(F.concat(
             F.lit("airport absent from the zone lookup: "),
             F.coalesce(F.col("ORIGIN_AIRPORT_SEQ_ID"), F.lit("null")), F.lit(" / "),

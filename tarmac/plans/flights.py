@@ -18,6 +18,7 @@ from tarmac.operators.correct import (MIDNIGHT, WALL, clock_zone, correct_flight
                                      utc_clocks, with_midnights, with_wall_locals)
 from tarmac.operators.deliveries import published_lines
 from tarmac.operators.parse import drop_reasons, parse_flights
+from tarmac.operators.versions import find_versions, versions_by_airport
 from tarmac.schema import CLOCKS, CORRECTED_FIELDS, DEST_CLOCKS, ORIGIN_CLOCKS, ROLLED_CLOCKS
 from tarmac.sources import tables
 from tarmac.sources.sinks import write_text_lines
@@ -66,6 +67,23 @@ def small_dimension(airport_lines: DataFrame, zones: DataFrame) -> DataFrame:
         A.airport_dimension(A.zoned_airport_lines(airport_lines, zones))))
 
 
+def correct_by_date(flights: DataFrame, airport_lines: DataFrame, zones: DataFrame, quarantine: str,
+                    dst: str = MIDNIGHT, keep: tuple[str, ...] = ("archive", "line_no")) -> DataFrame:
+    """Corrected flights of a feed that may name no usable airport version: the version valid on the flight
+    date stands in, and ``origin_match`` and ``dest_match`` say how each was found. Flights without a
+    version on some side are written to ``quarantine`` with the ``side`` that lacks it (``origin``,
+    ``dest`` or ``both``) and fail nothing."""
+    dim = small_dimension(airport_lines, zones)
+    versions = tables.broadcast_if_small(versions_by_airport(airport_lines), bound=airport_lines)
+    found = tables.durable(find_versions(flights, dim, versions))
+    no_origin, no_dest = F.col("origin_match").isNull(), F.col("dest_match").isNull()
+    side = F.when(no_origin & no_dest, "both").when(no_origin, "origin").otherwise("dest")
+    found.where(no_origin | no_dest).withColumn("side", side).write.mode("overwrite").parquet(quarantine)
+    matches = ("origin_match", "dest_match")
+    return correct_flights(found.where(~no_origin & ~no_dest), dim, dst=dst, keep=(*keep, *matches)).select(
+        *keep, *CORRECTED_FIELDS, *matches)
+
+
 def corrected_flights(spark: SparkSession, folder: str, dst: str = MIDNIGHT,
                       keep: tuple[str, ...] = ("archive", "line_no")) -> DataFrame:
     flights = parse_flight_lines(spark, folder, keep=keep)
