@@ -104,6 +104,12 @@ def rename(spark: SparkSession, source: str, target: str) -> bool:
     return not fs.exists(p) and bool(fs.rename(_located(spark, source)[0], p))
 
 
+def delete(spark: SparkSession, path: str) -> None:
+    """Remove a working file or folder that the same run made by ``scratch_path``."""
+    p, fs = _located(spark, path)
+    fs.delete(p, True)
+
+
 def durable(df: DataFrame) -> DataFrame:
     """``df`` written to the shared checkpoint folder, with its lineage cut. The plan is
     computed once: it is cached while the checkpoint is written (a reliable checkpoint otherwise
