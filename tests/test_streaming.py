@@ -73,6 +73,24 @@ def test_a_delivery_in_parts_counts_whole_in_any_order(spark, work):
     assert seen == [[], [(1, 2)], [(1, 2)], [(2, 2), (2, 3), (2, 4)], [(2, 2), (2, 3), (2, 4)]]
 
 
+def test_a_run_publishes_once_and_a_stopped_one_is_made_up_for(spark, small, work):
+    lines = flight_lines(spark, small)
+    lines.repartition(4, "line_no").write.parquet(work["landing"])
+    calls = []
+
+    def stop(_spark, published):
+        calls.append("stopped")
+        raise OSError("stopped while publishing")
+
+    def publish(_spark, published):
+        calls.append(published.count())
+    with pytest.raises(OSError):
+        D.run_delivery_stream(spark, work["landing"], work["ckpt"], work["status"], stop, 1)
+    for _ in range(2):
+        D.run_delivery_stream(spark, work["landing"], work["ckpt"], work["status"], publish, 1)
+    assert calls == ["stopped", ingest.monthly_ingest(spark, small).count()]
+
+
 def test_event_store_equals_batch_events(spark, small, work):
     for wave in _waves(spark, small):
         wave.write.mode("append").parquet(work["landing"])
