@@ -5,12 +5,14 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import re
 import tempfile
 
 import pytest
 from pyspark.sql import functions as F
 
 from tarmac.operators.events import flight_events as expand_events
+from tarmac.operators.deliveries import published_lines
 from tarmac.plans import events, ingest
 from tarmac.schema import EXPECTED_HEADER, FLIGHT_LINES_SCHEMA
 from tarmac.sources.store import read_raw_store
@@ -139,3 +141,15 @@ def test_flight_status_stream_equals_upsert(spark, small, work):
     got = E.read_keyed_table(spark, work["out"], E.FLIGHT_STATUS_COLUMNS)
     want = events.flight_status_upsert(spark, small)
     assert rows(got, E.FLIGHT_STATUS_COLUMNS) == rows(want, E.FLIGHT_STATUS_COLUMNS)
+
+
+def test_lines_to_publish_are_shuffled_once(spark, small, work):
+    lines = flight_lines(spark, small)
+    got = published_lines(lines, gather=True)
+    tasks = got.select("archive", F.spark_partition_id().alias("task")).distinct().collect()
+    assert len(tasks) == len({r["archive"] for r in tasks}) > 0
+    assert rows(got, got.columns) == rows(published_lines(lines), got.columns)
+    # The text of a line crosses a shuffle once: on its way to the task of its archive.
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("REPARTITION_BY_COL") == 1
+    assert "hashpartitioning(archive#" in plan and not re.search(r"hashpartitioning\([^)]*line_no", plan)
