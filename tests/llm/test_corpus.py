@@ -18,7 +18,7 @@ from tarmac.llm.maxent_lm import score_texts
 from tarmac.llm.queries import URL_RULES, tokenizer_file
 from tarmac.llm.shard_table import fill_table, with_shard
 from tarmac.llm.source_mix import mix, mixed, source_targets
-from tarmac.llm.token_files import TokenFileReader, TokenFileWriter, read_token_files
+from tarmac.llm.token_files import Encoder, TokenFileReader, TokenFileWriter, read_token_files
 from tarmac.llm.token_files import write_token_files
 from tarmac.llm.tool_calls import link_tool_calls
 from tarmac.llm.toxicity import Lexicon, learn, train, with_toxicity
@@ -94,6 +94,26 @@ def test_token_files_hold_what_the_tokenizer_says(spark):
         total += len(r["ids"]) // 4
 
 
+def test_many_words_are_encoded_at_once():
+    encoder, given = Encoder(tokenizer_file()), []
+    # Words made up for the test, some with marks that join others, rare white space or special tokens.
+    found = [f"w{i}x" for i in range(500)] + ["\u0301", "a\u00a0b", "\u2003x", "x\u2003", "<|endoftext|>", "it's", "'s",
+                                              "\u0130stanbul", "\u6f22\u5b57123", "\u200b", "\u1100\u1161", "\x1cq"]
+    plain = encoder.tokenizer
+
+    class Counting:
+        def __getattr__(self, name):
+            def call(texts, **options):
+                given.extend(texts)
+                return getattr(plain, name)(texts, **options)
+            return call
+    encoder.tokenizer = Counting()
+    got = encoder.encode([w.encode() for w in found] + [None])
+    assert [np.frombuffer(x, encoder.kind).tolist() for x in got] == [
+        plain.encode(w, add_special_tokens=False).ids + [1] for w in found] + [[1]]
+    assert len(given) < len(found) / 50
+
+
 def test_damage_to_one_document_leaves_the_others_readable():
     stream = io.BytesIO()
     writer = TokenFileWriter(stream, 2)
