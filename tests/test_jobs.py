@@ -8,7 +8,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from tarmac.operators.events import flight_events as expand_events
-from tarmac.plans import events, flights, ingest
+from tarmac.plans import events, flights, ingest, reports
 from tarmac.functions.text import utc_text
 from tarmac.sources.sinks import read_event_table
 from tarmac.sources.store import publish_archives, read_raw_store
@@ -124,3 +124,17 @@ def test_status_merge_is_idempotent_and_order_free(spark, small):
     for batch in (arrived, departed, arrived):
         events.run_flight_status_upsert(spark, batch, parts)
     assert rows(spark.read.parquet(parts), cols) == want
+
+
+def test_a_report_passes_over_a_comma_that_hides_a_lost_distance(spark, small):
+    folder = tempfile.mkdtemp(prefix="tarmac-comma-")
+    for name in ("airport_lines", "zone_polygons"):
+        spark.read.parquet(f"{small}/{name}.parquet").write.parquet(f"{folder}/{name}.parquet")
+    lines = spark.read.parquet(f"{small}/flight_lines.parquet")
+    one = F.col("line_no") == 7
+    # Damaged for the test: line 7 of each archive gets a comma in its flight number and loses its distance.
+    damaged = F.regexp_replace(F.regexp_replace("line_text", '^(([^,]*,){4}"[0-9]+)', "$1,F"), r",[0-9.]+,(\s*)$", ",,$1")
+    lines.withColumn("line_text", F.when(one, damaged).otherwise(F.col("line_text"))).write.parquet(
+        f"{folder}/flight_lines.parquet")
+    got = reports.carrier_month_delays(spark, folder).agg(F.sum("flights")).first()[0]
+    assert got == flights.parse_flight_lines(spark, small).where(~one).count()
