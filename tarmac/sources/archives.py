@@ -42,9 +42,11 @@ def _unzip_batches(member_glob: str | None, batch_lines: int):
             return pa.RecordBatch.from_pylist(buf, schema=out_schema)
 
         for batch in batches:
-            for row in batch.to_pylist():
+            about = batch.select(["path", "modificationTime"]).to_pylist()
+            for row, content in zip(about, batch.column("content")):
                 archive = row["path"].rsplit("/", 1)[-1]
-                with zipfile.ZipFile(io.BytesIO(row["content"])) as zf:
+                # Read in place: an archive may be large, and a copy would double it.
+                with zipfile.ZipFile(pa.BufferReader(content.as_buffer())) as zf:
                     names = [n for n in zf.namelist() if not n.endswith("/")]
                     if member_glob is not None:
                         names = [n for n in names if fnmatch.fnmatch(n, member_glob)]

@@ -2,15 +2,21 @@
 
 from __future__ import annotations
 
+import io
 import os
 import tempfile
+import tracemalloc
+import zipfile
+from datetime import datetime
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from tarmac.plans import events, flights, ingest, stored
 from tarmac.schema import FLIGHT_FIELDS
 from tarmac.sources import store as S
+from tarmac.sources.archives import _unzip_batches
 from tarmac.sources.sinks import read_event_table
 
 from compare import normalise
@@ -90,3 +96,19 @@ def test_catching_up_loads_what_is_missing_once(spark, small, path):
     before = S.current_archives(spark, path).collect()
     again = ingest.run_catch_up_ingest(spark, small, path, f"{path}-months").collect()
     assert sorted(again) == sorted(states) and S.current_archives(spark, path).collect() == before
+
+
+def test_an_archive_is_read_without_a_copy_of_it():
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w") as archive:  # not compressed, so the archive is as large as its lines
+        archive.writestr("a.csv", f"{'x' * 999}\n" * 20_000)
+    given = pa.RecordBatch.from_pylist([{"path": "file:/landing/a.zip", "modificationTime": datetime(2015, 2, 3),
+                                         "content": content.getvalue()}])
+    tracemalloc.start()
+    try:
+        lines = sum(batch.num_rows for batch in _unzip_batches(None, 100)(iter([given])))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert lines == 20_000
+    assert peak < len(content.getvalue()) / 2
